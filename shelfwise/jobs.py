@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import approx, circulation, members, quality, reports
+from shelfwise.plans import approx, circulation, desk, members, quality, reports
+from shelfwise.session import job_root
+from shelfwise.sources import store
 from shelfwise.sources.tables import load_tables
 
 
@@ -240,3 +242,41 @@ def check_lengths(spark: SparkSession, path: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
     return quality.duplicate_rows(_lib(spark, path))
+
+
+# -- counter request batches -------------------------------------------------------
+
+def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:
+    """Run ``batch`` on the snapshot once and publish what it changes.
+
+    New rows are published as ``new_<table>`` and whole new tables under
+    their own name; the outcomes are published last and mark the batch as
+    done, so a rerun after a stop recomputes the same numbering and a rerun
+    after completion returns the published outcomes without applying the
+    batch again.
+    """
+    root = job_root(spark, job, path)
+    if not store.is_published(spark, root, "outcomes"):
+        result = batch(_lib(spark, path))
+        for table, rows in result.appended.items():
+            store.publish(rows, root, f"new_{table}")
+        for table, rows in result.replaced.items():
+            store.publish(rows, root, table)
+        store.publish(result.outcomes, root, "outcomes")
+    return store.read_published(spark, root, "outcomes")
+
+
+def checkout_batch(spark: SparkSession, path: str) -> DataFrame:
+    return run_batch(spark, path, "checkout_batch", desk.checkout_batch)
+
+
+def reservation_batch(spark: SparkSession, path: str) -> DataFrame:
+    return run_batch(spark, path, "reservation_batch", desk.reservation_batch)
+
+
+def return_batch(spark: SparkSession, path: str) -> DataFrame:
+    return run_batch(spark, path, "return_batch", desk.return_batch)
+
+
+def payment_batch(spark: SparkSession, path: str) -> DataFrame:
+    return run_batch(spark, path, "payment_batch", desk.payment_batch)

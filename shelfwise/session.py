@@ -7,6 +7,9 @@ outputs) write them under the folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from the
@@ -35,14 +38,23 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: a job must not fall back to a folder
-    that only one machine can see.
+    On a cluster the setting is required: a job must not fall back to a
+    folder that only one machine can see.  A single-machine (``local``)
+    session without the setting gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="shelfwise-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def job_root(spark: SparkSession, job: str, snapshot: str) -> str:
+    """Output folder of ``job`` run on ``snapshot``: stable across reruns, so
+    a rerun finds the output (or the progress) of the earlier run."""
+    digest = hashlib.sha1(snapshot.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/shelfwise/{job}/{digest}"
