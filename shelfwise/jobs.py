@@ -11,11 +11,13 @@ resumes its own earlier output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.plans import approx, circulation, desk, members, quality, reports
+from shelfwise.plans import approx, circulation, desk, exports, ingest, members, quality, reports
 from shelfwise.session import job_root
 from shelfwise.sources import store
 from shelfwise.sources.tables import load_tables
+from shelfwise.streaming import circulation as streams
 
 
 def _lib(spark: SparkSession, path: str):
@@ -280,3 +282,71 @@ def return_batch(spark: SparkSession, path: str) -> DataFrame:
 
 def payment_batch(spark: SparkSession, path: str) -> DataFrame:
     return run_batch(spark, path, "payment_batch", desk.payment_batch)
+
+
+# -- rebuilt tables, exports and scheduled runs ---------------------------------
+
+def rebuild_copy_status(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the copies table with statuses rebuilt from the loans."""
+    root = job_root(spark, "rebuild_copy_status", path)
+    store.publish(exports.rebuild_copy_status(_lib(spark, path)), root, "copies")
+    return store.read_published(spark, root, "copies")
+
+
+def export_loan_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Publish one row per loan, partitioned by year and month of loan date."""
+    root = job_root(spark, "export_loan_facts", path)
+    facts = (exports.loan_facts(_lib(spark, path))
+             .withColumn("year", F.year("loan_date")).withColumn("month", F.month("loan_date")))
+    store.publish(facts.repartition("year", "month"), root, "loan_facts",
+                  partition_by=["year", "month"])
+    return store.read_published(spark, root, "loan_facts").select(*exports.LOAN_FACT_COLUMNS)
+
+
+def nightly_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Run the ten circulation reports on one snapshot, publish each one,
+    and return (report, rows)."""
+    root = job_root(spark, "nightly_reports", path)
+    lib = _lib(spark, path)
+    counts = []
+    for name, report in reports.REPORTS.items():
+        written = store.publish(report(lib), root, name)
+        counts.append((name, spark.read.parquet(written).count()))
+    return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Publish clean tables and quarantined rows; return per-table counts."""
+    root = job_root(spark, "ingest_snapshot", path)
+    result = ingest.ingest_snapshot(_lib(spark, path))
+    for table, rows in result.kept.items():
+        store.publish(rows, root, f"clean/{table}")
+    for table, rows in result.quarantined.items():
+        store.publish(rows, root, f"quarantine/{table}")
+    store.publish(result.summary, root, "summary")
+    return store.read_published(spark, root, "summary")
+
+
+def ingest_strict(spark: SparkSession, path: str) -> DataFrame:
+    """Publish each table that has no bad row, whole; return per-table verdicts."""
+    root = job_root(spark, "ingest_strict", path)
+    result = ingest.ingest_strict(_lib(spark, path))
+    store.publish(result.summary, root, "summary")
+    summary = store.read_published(spark, root, "summary")
+    for row in summary.where(F.col("accepted")).select("table_name").collect():
+        store.publish(result.kept[row["table_name"]], root, f"loaded/{row['table_name']}")
+    return summary
+
+
+# -- streams -------------------------------------------------------------------------
+
+def stream_loans_per_month(spark: SparkSession, path: str) -> DataFrame:
+    return streams.stream_loans_per_month(spark, path, job_root(spark, "stream_loans_per_month", path))
+
+
+def stream_copy_status(spark: SparkSession, path: str) -> DataFrame:
+    return streams.stream_copy_status(spark, path, job_root(spark, "stream_copy_status", path))
+
+
+def stream_late_fines(spark: SparkSession, path: str) -> DataFrame:
+    return streams.stream_late_fines(spark, path, job_root(spark, "stream_late_fines", path))

@@ -1,0 +1,75 @@
+SELECT 'book_catalog' AS report, (SELECT count(*) FROM (
+SELECT b.book_id, upper(b.title) AS title, c.name AS category, p.name AS publisher
+FROM books b
+JOIN categories c ON b.category_id = c.category_id
+JOIN publishers p ON b.publisher_id = p.publisher_id
+))::BIGINT AS rows
+UNION ALL
+SELECT 'books_with_authors' AS report, (SELECT count(*) FROM (
+SELECT upper(b.title) AS title, a.name AS author
+FROM (SELECT DISTINCT book_id, author_id FROM book_authors) ba
+JOIN books b ON ba.book_id = b.book_id
+JOIN authors a ON ba.author_id = a.author_id
+))::BIGINT AS rows
+UNION ALL
+SELECT 'available_copies' AS report, (SELECT count(*) FROM (
+SELECT copy_id, copy_number, status, location FROM copies WHERE status = 'available'
+))::BIGINT AS rows
+UNION ALL
+SELECT 'return_history' AS report, (SELECT count(*) FROM (
+SELECT r.return_id, upper(m.name) AS member, b.title, r.return_date
+FROM (SELECT DISTINCT return_id, return_date, loan_id FROM loan_returns) r
+JOIN (SELECT DISTINCT loan_id, member_id, copy_id FROM loans) l ON r.loan_id = l.loan_id
+JOIN members m ON l.member_id = m.member_id
+JOIN copies c ON l.copy_id = c.copy_id
+JOIN books b ON c.book_id = b.book_id
+))::BIGINT AS rows
+UNION ALL
+SELECT 'fine_ledger' AS report, (SELECT count(*) FROM (
+SELECT f.fine_id, f.amount, f.paid, m.name AS member
+FROM fines f
+JOIN (SELECT DISTINCT return_id, loan_id FROM loan_returns) r ON f.return_id = r.return_id
+JOIN (SELECT DISTINCT loan_id, member_id FROM loans) l ON r.loan_id = l.loan_id
+JOIN members m ON l.member_id = m.member_id
+))::BIGINT AS rows
+UNION ALL
+SELECT 'most_borrowed_titles' AS report, (SELECT count(*) FROM (
+SELECT b.title, count(DISTINCT l.loan_id)::BIGINT AS times_borrowed
+FROM loans l
+JOIN copies c ON l.copy_id = c.copy_id
+JOIN books b ON c.book_id = b.book_id
+WHERE l.loan_date >= (DATE '2026-11-01' - INTERVAL 3 MONTH)::DATE
+GROUP BY b.title
+ORDER BY times_borrowed DESC, b.title ASC
+))::BIGINT AS rows
+UNION ALL
+SELECT 'unpaid_fines' AS report, (SELECT count(*) FROM (
+SELECT upper(m.name) AS member, lower(m.email) AS email, f.amount
+FROM fines f
+JOIN (SELECT DISTINCT return_id, loan_id FROM loan_returns) r ON f.return_id = r.return_id
+JOIN (SELECT DISTINCT loan_id, member_id FROM loans) l ON r.loan_id = l.loan_id
+JOIN members m ON l.member_id = m.member_id
+WHERE f.paid = false
+))::BIGINT AS rows
+UNION ALL
+SELECT 'titles_per_author' AS report, (SELECT count(*) FROM (
+SELECT a.name AS author, count(*)::BIGINT AS title_count
+FROM (SELECT DISTINCT book_id, author_id FROM book_authors) ba
+JOIN authors a ON ba.author_id = a.author_id
+GROUP BY a.name
+ORDER BY title_count DESC, author ASC
+))::BIGINT AS rows
+UNION ALL
+SELECT 'never_borrowed_copies' AS report, (SELECT count(*) FROM (
+SELECT c.copy_id, b.title
+FROM copies c JOIN books b ON c.book_id = b.book_id
+WHERE NOT EXISTS (SELECT 1 FROM loans l WHERE l.copy_id = c.copy_id)
+))::BIGINT AS rows
+UNION ALL
+SELECT 'employee_loans_latest_month' AS report, (SELECT count(*) FROM (
+SELECT e.name AS employee, count(DISTINCT l.loan_id)::BIGINT AS loans_processed
+FROM loans l JOIN employees e ON l.employee_id = e.employee_id
+WHERE date_trunc('month', l.loan_date) = (SELECT date_trunc('month', max(loan_date)) FROM loans)
+GROUP BY e.name
+ORDER BY loans_processed DESC, employee ASC
+))::BIGINT AS rows
