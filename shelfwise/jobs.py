@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.plans import approx, circulation, desk, exports, ingest, members, quality, reports
+from shelfwise.plans import (
+    approx, circulation, desk, exports, ingest, members, quality, replay, reports,
+)
 from shelfwise.session import job_root
 from shelfwise.sources import store
 from shelfwise.sources.tables import load_tables
@@ -350,3 +352,14 @@ def stream_copy_status(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_late_fines(spark: SparkSession, path: str) -> DataFrame:
     return streams.stream_late_fines(spark, path, job_root(spark, "stream_late_fines", path))
+
+
+def desk_requests_replay(spark: SparkSession, path: str) -> DataFrame:
+    """Apply every counter request in seq order; publish the final tables."""
+    root = job_root(spark, "desk_requests_replay", path)
+    if not store.is_published(spark, root, "outcomes"):
+        result = replay.replay_requests(_lib(spark, path), f"{root}/work/{store.new_version()}")
+        for table in ("copies", "loans", "loan_returns", "fines"):
+            store.publish(getattr(result, table), root, table)
+        store.publish(result.outcomes, root, "outcomes")
+    return store.read_published(spark, root, "outcomes")

@@ -1,11 +1,12 @@
 """Approximate circulation analytics with stated error bounds.
 
-Sketches are used where they remove a shuffle of raw keys without losing the
-stated accuracy: HyperLogLog++ for distinct borrowers per month (few groups,
-large cardinalities) and Greenwald-Khanna quantiles per category.  Where
-there are very many small groups (borrowers per book) a per-group sketch
-would cost more memory than the exact two-phase distinct count, so the exact
-count is used; the stated bound then holds trivially.
+Quantiles use Greenwald-Khanna summaries (``percentile_approx``), which
+avoid sorting each category's durations.  Distinct counts default to the
+exact two-phase count (distinct pairs are pre-aggregated on the map side,
+then counted per group), which always meets the stated bound: a
+HyperLogLog++ sketch tight enough for a 2% bound needs 2^17 registers per
+group and measured about twenty times slower than the exact count at the
+test scales.  ``rsd`` switches to the sketch where a looser bound is enough.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from shelfwise.plans.members import rank_from_counts
 
 Tables = Mapping[str, DataFrame]
 
-# Relative standard deviation asked of HyperLogLog++: a 2% bound per row is
-# then five standard deviations.
-DISTINCT_RSD = 0.004
 # Accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -38,11 +36,13 @@ def approx_distinct_borrowers_per_title(lib: Tables) -> DataFrame:
             .join(lib["books"].select("book_id"), "book_id"))
 
 
-def approx_distinct_members_per_month(lib: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(month, members): approximate distinct borrowers per calendar month."""
+def approx_distinct_members_per_month(lib: Tables, rsd: float | None = None) -> DataFrame:
+    """(month, members): distinct borrowers per calendar month; exact unless
+    ``rsd`` asks for a HyperLogLog++ estimate with that relative error."""
+    count = (F.approx_count_distinct("member_id", rsd) if rsd is not None
+             else F.count_distinct("member_id"))
     return (lib["loans"].withColumn("month", month_start("loan_date"))
-            .groupBy("month")
-            .agg(F.approx_count_distinct("member_id", rsd).alias("members")))
+            .groupBy("month").agg(count.alias("members")))
 
 
 def loan_duration_quantiles(lib: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
