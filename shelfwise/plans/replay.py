@@ -47,6 +47,9 @@ Tables = Mapping[str, DataFrame]
 
 KINDS = ("checkout", "reserve", "return", "pay")
 NO_SEQ = 1 << 62
+# Event tables are unions of each round's new rows (written tables read
+# back); every COMPACT_EVERY rounds they are written as one table again.
+COMPACT_EVERY = 6
 
 _EVENT_SCHEMAS = {
     "outcomes": "seq bigint, kind string, accepted boolean, reason string",
@@ -131,6 +134,7 @@ class _Replay:
         self.rate = daily_rate
         self.work = work.rstrip("/")
         self.cuts = 0
+        self.recorded = 0
         self.max_loan = max_key(lib["loans"], "loan_id")
         self.max_return = max_key(lib["loan_returns"], "return_id")
         self.max_fine = max_key(lib["fines"], "fine_id")
@@ -356,8 +360,12 @@ class _Replay:
                                    fee(days_between("request_date", "t_due"), self.rate)
                                    .alias("amount")),
         }
+        self.recorded += 1
+        compact = self.recorded % COMPACT_EVERY == 0
         for k, rows in add.items():
-            ev[k] = self._cut(ev[k].unionByName(rows))
+            ev[k] = ev[k].unionByName(rows)
+            if compact:
+                ev[k] = self._cut(ev[k])
 
     # -- final tables -------------------------------------------------------------------
 
