@@ -8,11 +8,11 @@ every bucket its starting offset.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ranges import range_bucket
+
 ROWS_PER_BUCKET = 1 << 20
 
 
@@ -22,21 +22,14 @@ def dense_ids(df: DataFrame, order: str, out: str, start: int | Column = 0,
 
     ``order`` must be unique and non-null among the rows numbered.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if not stats or stats["n"] == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
-    bucket = F.floor((F.col(order) - F.lit(stats["lo"])) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("_bucket", bucket)
+    tagged = df.withColumn("_bucket", range_bucket(df, order, rows_per_bucket))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))
                            .alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(order)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (tagged.join(F.broadcast(offsets), "_bucket")
+    return (tagged.join(offsets, "_bucket")
             .withColumn(out, (start_col + F.col("_offset") + F.row_number().over(within))
                         .cast("bigint"))
             .drop("_bucket", "_offset"))
