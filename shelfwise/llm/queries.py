@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact, packing, records
+from shelfwise.llm import bpe, exact, packing, quality, records
 from shelfwise.llm.tables import documents, stored, work_path
 
 
@@ -44,3 +44,18 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
                           bpe.vocabulary_path(name=records.VOCABULARY))
     index = stored(records.index_records(spark, path), "record-index")
     return records.with_starts(index).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def held_out(doc_id: str) -> Column:
+    """True for the third of all documents that no classifier learns from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a classifier that never saw the held-out third."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(~held_out("doc_id"))
+    model = quality.train(docs, labels)
+    return quality.score(docs, model, ["doc_id"]).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

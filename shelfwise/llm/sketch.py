@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 KEPT_SHARE = 0.25
 # A fingerprint writes each kept hash with this many hexadecimal digits.
-DIGITS = 12
+DIGITS = 10
 
 
 def shingle_hashes(text: Column, words_per_shingle: int = SHINGLE_WORDS) -> Column:
@@ -48,16 +48,18 @@ def fingerprint(text: Column, kept_share: float = KEPT_SHARE,
         few = F.filter(hashes, lambda h: h < F.lit(limit))
         kept = F.when(F.size(few) > 0, few).when(low.isNull(), few).otherwise(F.array(low))
         return F.array_join(F.array_sort(F.array_distinct(F.transform(
-            kept, lambda h: F.right(F.lpad(F.hex(h), 16, "0"), F.lit(DIGITS))))), "")
+            kept, lambda h: F.right(F.lpad(F.hex(h), 16, "0"), F.lit(DIGITS))))), ",")
 
     return F.get(F.transform(F.array(shingle_hashes(text, words_per_shingle)), short), F.lit(0))
 
 
 def sketch_of(print_: Column) -> Column:
     """The list of kept hashes that a fingerprint string holds."""
-    count = (F.length(print_) / DIGITS).cast("int")
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(
-        print_, (i - 1) * DIGITS + 1, F.lit(DIGITS)))).otherwise(F.array().cast("array<string>"))
+    return F.when(print_ == "", F.array().cast("array<string>")).otherwise(F.split(print_, ","))
+
+
+def _size(print_: Column) -> Column:
+    return F.floor((F.octet_length(print_) + 1) / (DIGITS + 1))
 
 
 def _common(a: Column, b: Column) -> Column:
@@ -67,13 +69,11 @@ def _common(a: Column, b: Column) -> Column:
 def containment(part: Column, whole: Column) -> Column:
     """Estimated share of ``part``'s shingles that ``whole`` has too; a text
     without words is contained in every text."""
-    size = F.length(part) / DIGITS
-    return F.when(size > 0, _common(part, whole) / size).otherwise(F.lit(1.0))
+    return F.when(part == "", F.lit(1.0)).otherwise(_common(part, whole) / _size(part))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated shared part of all shingles of two texts, from 0 to 1; equal
     fingerprints (two empty ones too) give 1."""
-    both = F.length(a) / DIGITS + F.length(b) / DIGITS
-    common = _common(a, b)
-    return F.when(a == b, F.lit(1.0)).otherwise(common / (both - common)).cast("double")
+    share = F.get(F.transform(F.array(_common(a, b)), lambda c: c / (_size(a) + _size(b) - c)), F.lit(0))
+    return F.when(a == b, F.lit(1.0)).otherwise(share).cast("double")
