@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact, packing, quality, records
+from shelfwise.llm import bpe, exact, packing, personal, quality, records
 from shelfwise.llm.tables import documents, stored, work_path
 
 
@@ -59,3 +59,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs, model, ["doc_id"]).select(
         "row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how much of each fixed kind, and all spans."""
+    found = personal.find_personal(documents(spark, folder), ["doc_id"])
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
+                        F.sha2(joined("rules").cast("binary"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
