@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact, packing, personal, quality, records
+from shelfwise.llm import bpe, exact, packing, passages, personal, quality, records
 from shelfwise.llm.tables import documents, stored, work_path
 
 
@@ -74,3 +74,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
                         F.sha2(joined("rules").cast("binary"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats long passages of earlier ones, and what is left."""
+    return passages.remove_repeats(documents(spark, folder), ["doc_id"]).select(
+        "row.doc_id", "n_words", "n_removed",
+        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

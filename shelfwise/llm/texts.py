@@ -42,7 +42,7 @@ def powers(base: int, count: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64."""
     known = _powers.get(base)
     if known is None or len(known) < count:
-        steps = np.full(max(count, BYTES_AT_ONCE // 2), base, np.uint64)
+        steps = np.full(max(count + count // 4, BYTES_AT_ONCE), base, np.uint64)
         steps[0] = 1
         known = _powers[base] = np.multiply.accumulate(steps)
     return known[:count]
@@ -98,13 +98,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(column: pa.Array, lower: bool = False) -> Words:
     """All words of a column of texts; ``lower`` reads A-Z as a-z."""
     data, bounds = text_bytes(column)
-    inside = np.concatenate([[False], ~SPACES[data], [False]])
-    change = inside[1:] != inside[:-1]
+    inside = ~SPACES[data]
     # A text that ends in a word ends that word, and the next one may begin there.
-    edges = bounds[1:-1]
-    cut = np.unique(edges[inside[edges] & inside[edges + 1]])
-    starts = np.union1d(np.flatnonzero(change & inside[1:]), cut)
-    ends = np.union1d(np.flatnonzero(change & inside[:-1]), cut)
+    filled = bounds[:-1] < bounds[1:]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    first, last = bounds[:-1][filled], bounds[1:][filled] - 1
+    begins[first], ends[last] = inside[first], inside[last]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     letters = LETTER_VALUES[LOWER] if lower else LETTER_VALUES
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds),
                  run_hashes(letters[data], starts, ends))
