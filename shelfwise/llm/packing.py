@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 SEQUENCE = 1024
 SMALLEST = 32
-DOCUMENTS_PER_BUCKET = 4096
+DOCUMENTS_PER_BUCKET = 1024
 END_ID = 0
 ID_BYTES = 4
 
@@ -73,6 +73,7 @@ def place_pieces(pieces: DataFrame, documents: int, id_col: str = "doc_id") -> D
     size, per_sequence = F.col("length"), F.floor(F.lit(SEQUENCE) / F.col("length"))
     numbered = (pieces.withColumn("bucket", F.pmod(F.xxhash64(id_col, F.floor(F.col("start") / 2 ** 20)),
                                                    F.lit(buckets)))
+                .repartition("bucket")
                 .withColumn("at", F.row_number().over(in_class.orderBy(*place)) - 1)
                 .withColumn("of", F.count(F.lit(1)).over(in_class)))
     # In the last sequence of a class: its number of pieces, and this piece's place.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact, packing, passages, personal, quality, records
+from shelfwise.llm import bpe, exact, near, packing, passages, personal, quality, records
 from shelfwise.llm.tables import documents, stored, work_path
 
 
@@ -81,3 +81,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.remove_repeats(documents(spark, folder), ["doc_id"]).select(
         "row.doc_id", "n_words", "n_removed",
         F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return near.find_near_copies(documents(spark, folder), ["doc_id"], words=4).select(
+        "row.doc_id", "near.n_shingles", "near.component_id", "near.kept")
