@@ -47,7 +47,7 @@ def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The vocabulary file writes each byte as one visible letter: printable
     Latin-1 bytes as themselves, the others as letters from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,7 +60,7 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     """The encoding that a vocabulary file describes; built once per process."""
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
-    letters = _byte_letters()
+    letters = byte_letters()
     special = {t["content"]: t["id"] for t in described["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): rank
              for token, rank in described["model"]["vocab"].items() if token not in special}

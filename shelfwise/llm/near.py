@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 TOKENS = 64
 TREES = 16
-DEPTH = 5
+DEPTH = 3
 # Nodes of up to so many documents are compared exhaustively.
 SMALL_NODE = 64
 # Signatures must agree on this share of tokens: four standard errors below 0.8.
@@ -134,19 +134,21 @@ def neighbourhoods(signed: DataFrame) -> DataFrame:
     links = None
     for depth in range(1, DEPTH + 1):
         sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))
-        nodes = stored(level.join(sizes.where("size > 1"), "node"), "nodes")
-        small = (nodes.where(F.col("size") <= SMALL_NODE).join(signed, "id").groupBy("node")
+        shared = level.join(sizes.where("size > 1"), "node")
+        nodes = stored(shared if depth > 1 else shared.join(signed, "id"), "nodes")
+        small = (nodes.where(F.col("size") <= SMALL_NODE).groupBy("node")
                  .agg(F.collect_list(F.struct("id", "tokens")).alias("members")).select("members"))
-        found = stored(_compare_signatures(small).distinct(), "likely")
+        found = _compare_signatures(small)
         links = found if links is None else links.unionByName(found)
         large = nodes.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
-            return components(links)
+            break
         if depth == DEPTH:
             # Documents that agree on so many tokens are one neighbourhood.
-            return components(links.unionByName(large.select(F.col("id").alias("a"), F.col("first").alias("b"))))
-        level = (large.join(signed, "id")
-                 .select("id", "tree", F.xxhash64("node", _token(F.col("tree"), depth)).alias("node")))
+            links = links.unionByName(large.select(F.col("id").alias("a"), F.col("first").alias("b")))
+        level = large.select("id", "tree", "tokens",
+                             F.xxhash64("node", _token(F.col("tree"), depth)).alias("node"))
+    return components(links)
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], similar: int) -> list[tuple[int, int]]:
@@ -215,7 +217,7 @@ def similar_links(near: DataFrame, docs: DataFrame, words: int, similar: int) ->
     placed = (members.join(sizes, "root").select("id", "root", "blocks", F.explode(
         F.when(F.array_contains("shared", F.col("id")), every).otherwise(F.array(own))).alias("block")))
     said = stored(placed.groupBy("id", "root", "blocks").agg(F.collect_list("block").alias("in_blocks"))
-                  .join(docs, "id"), "candidates")
+                  .hint("merge").join(docs, "id"), "candidates")
     first = stored(_compare_sets(said.withColumn("block", F.explode("in_blocks")), ["root", "block"],
                                  words, similar), "similar")
     large = said.where("blocks > 1")

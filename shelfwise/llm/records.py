@@ -17,6 +17,7 @@ read documents in any order.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import zlib
@@ -25,27 +26,46 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfwise.llm.bpe import byte_letters
+
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 DOCUMENTS_PER_FILE = 8192
-REMEMBERED_WORDS = 400_000
+END_MARK = "</w>"
+# Words whose ids are remembered; frequent words come early.
+REMEMBERED_WORDS = 300_000
 RECORDS_AT_ONCE = 256
 
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Letters up to U+024F whose lower case and split do not depend on the library.
-PLAIN = re.compile("[\t-\r\x20-\x7e\xa1-įı-ɏ]*")
+WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+# Characters up to U+024F that every library puts in lower case and splits alike.
+PLAIN = re.compile("[\t-\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f]*")
+
+
+class WordIds(dict[str, bytes]):
+    """The ids of single words, merged when a word is first asked for."""
+
+    def __init__(self, merges: tiktoken.Encoding, dtype: np.dtype):
+        super().__init__()
+        self.merges, self.dtype = merges, dtype
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.merges._encode_single_piece(word + "\n"), self.dtype).tobytes()
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of recent words.
+    """Encodes texts with a vocabulary that marks the ends of words.
 
     The vocabulary never merges across words, so a text's ids are those of its
-    words in order.  Texts with special tokens or with letters outside Latin
+    words in order.  It has no token with white space, so a line feed can stand
+    for the end mark.  Texts with special tokens or with letters outside Latin
     scripts are left to the tokenizer as a whole.
     """
 
@@ -53,33 +73,22 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.ends = np.zeros(size, bool)
-        for token, number in self.tokenizer.get_vocab().items():
-            self.ends[number] = token.endswith("</w>")
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _learn(self, words: list[str]) -> None:
-        ids = self._encode(" ".join(words))
-        parts = np.split(ids, np.flatnonzero(self.ends[ids]) + 1)[:-1]
-        if len(parts) != len(words):
-            parts = [self._encode(w) for w in words]
-        self.words.update(zip(words, [p.tobytes() for p in parts], strict=True))
+        letters = byte_letters()
+        special = {t["content"] for t in described["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token.removesuffix(END_MARK)) + b"\n" * token.endswith(END_MARK): rank
+                 for token, rank in described["model"]["vocab"].items() if token not in special}
+        self.words = WordIds(tiktoken.Encoding(path, pat_str=r"[^\n]+\n", mergeable_ranks=ranks,
+                                               special_tokens={}), self.dtype)
 
     def encode(self, text: str) -> bytes:
         if "<|" in text or not PLAIN.fullmatch(text):
-            return self._encode(text).tobytes()
-        words = WORDS.findall(text.lower())
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new:
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, self.dtype).tobytes()
+        return b"".join(map(self.words.__getitem__, WORDS.findall(text.lower())))
 
 
 @lru_cache(maxsize=2)
