@@ -49,20 +49,20 @@ def _neighbours(names: Column) -> Column:
 
 
 def name_sequences(sequences: DataFrame) -> DataFrame:
-    """One integer ``name`` for each distinct list of digests in ``blocks``."""
-    items = sequences.select("blocks", F.posexplode("blocks").alias("at", "key"))
+    """``id, name``: one integer name for each list of digests in ``id, blocks``."""
+    items = sequences.select("id", F.posexplode("blocks").alias("at", "key"))
     level = 0
     finished = None
     while True:
         in_order = F.array_sort(F.collect_list(F.struct("at", "name")))
-        lists = stored(items.join(integer_names(items, "key", level), "key").groupBy("blocks")
+        lists = stored(items.join(integer_names(items, "key", level), "key").groupBy("id")
                        .agg(in_order.getField("name").alias("names")), "names")
-        done = lists.where(F.size("names") == 1).select("blocks", F.get("names", F.lit(0)).alias("name"))
+        done = lists.where(F.size("names") == 1).select("id", F.get("names", F.lit(0)).alias("name"))
         finished = done if finished is None else finished.unionByName(done)
         rest = lists.where(F.size("names") > 1)
         if rest.isEmpty():
             return finished
-        items = rest.select("blocks", F.posexplode(_neighbours(F.col("names"))).alias("at", "key"))
+        items = rest.select("id", F.posexplode(_neighbours(F.col("names"))).alias("at", "key"))
         level += 1
 
 
@@ -82,9 +82,9 @@ def find_copies(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_
                        F.struct(F.col(id_col).alias("id"),
                                 F.monotonically_increasing_id().alias("place")).alias("who"),
                        block_digests(F.col(text_col), block_bytes).alias("blocks"))
-    lists = stored(rows.groupBy("blocks").agg(F.count(F.lit(1)).alias("n"), F.max("who").alias("keep")),
-                   "copies")
-    named = lists.join(name_sequences(lists.select("blocks")), "blocks")
+    lists = stored(rows.groupBy("blocks").agg(F.count(F.lit(1)).alias("n"), F.max("who").alias("keep"))
+                   .withColumn("id", F.col("keep.place")), "copies")
+    named = lists.join(name_sequences(lists.select("id", "blocks")), "id")
     groups = named.groupBy("name").agg(F.sum("n").alias("group_size"), F.max("keep").alias("keep"))
     members = named.select("blocks", "name").join(groups, "name")
     return rows.join(members, "blocks").select("row", F.struct(

@@ -21,6 +21,7 @@ import json
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,17 +48,18 @@ PLAIN = re.compile("[\t-\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\
 
 
 class WordIds(dict[str, bytes]):
-    """The ids of single words, merged when a word is first asked for."""
+    """The ids of what stands between white space, merged when first asked for."""
 
     def __init__(self, merges: tiktoken.Encoding, dtype: np.dtype):
         super().__init__()
-        self.merges, self.dtype = merges, dtype
+        self.merges, self.code = merges, dtype.char
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.merges._encode_single_piece(word + "\n"), self.dtype).tobytes()
+    def __missing__(self, said: str) -> bytes:
+        ids = [i for word in WORDS.findall(said) for i in self.merges._encode_single_piece(word + "\n")]
+        data = array(self.code, ids).tobytes()
         if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+            self[said] = data
+        return data
 
 
 class WordEncoder:
@@ -88,7 +90,7 @@ class WordEncoder:
         if "<|" in text or not PLAIN.fullmatch(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, self.dtype).tobytes()
-        return b"".join(map(self.words.__getitem__, WORDS.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
 @lru_cache(maxsize=2)
