@@ -10,6 +10,8 @@ resumes its own earlier output.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,6 +250,14 @@ def duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
     return quality.duplicate_rows(_lib(spark, path))
 
 
+def run_root(spark: SparkSession, job: str, path: str) -> str:
+    """Output folder of ``job`` for the snapshot's present files: a rerun on the
+    same files finds its output, and files that were added or replaced start a
+    run of their own."""
+    files = "\n".join(store.list_files(spark, path))
+    return f"{job_root(spark, job, path)}/{hashlib.sha1(files.encode('utf-8')).hexdigest()[:16]}"
+
+
 # -- counter request batches -------------------------------------------------------
 
 def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:
@@ -259,7 +269,7 @@ def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:
     after completion returns the published outcomes without applying the
     batch again.
     """
-    root = job_root(spark, job, path)
+    root = run_root(spark, job, path)
     if not store.is_published(spark, root, "outcomes"):
         result = batch(_lib(spark, path))
         for table, rows in result.appended.items():
@@ -300,7 +310,7 @@ def export_loan_facts(spark: SparkSession, path: str) -> DataFrame:
     root = job_root(spark, "export_loan_facts", path)
     facts = (exports.loan_facts(_lib(spark, path))
              .withColumn("year", F.year("loan_date")).withColumn("month", F.month("loan_date")))
-    store.publish(facts.repartition("year", "month"), root, "loan_facts",
+    store.publish(facts.hint("rebalance", "year", "month"), root, "loan_facts",
                   partition_by=["year", "month"])
     return store.read_published(spark, root, "loan_facts").select(*exports.LOAN_FACT_COLUMNS)
 
@@ -319,7 +329,7 @@ def nightly_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Publish clean tables and quarantined rows; return per-table counts."""
-    root = job_root(spark, "ingest_snapshot", path)
+    root = run_root(spark, "ingest_snapshot", path)
     result = ingest.ingest_snapshot(_lib(spark, path))
     for table, rows in result.kept.items():
         store.publish(rows, root, f"clean/{table}")
@@ -331,7 +341,7 @@ def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_strict(spark: SparkSession, path: str) -> DataFrame:
     """Publish each table that has no bad row, whole; return per-table verdicts."""
-    root = job_root(spark, "ingest_strict", path)
+    root = run_root(spark, "ingest_strict", path)
     result = ingest.ingest_strict(_lib(spark, path))
     store.publish(result.summary, root, "summary")
     summary = store.read_published(spark, root, "summary")
@@ -356,7 +366,7 @@ def stream_late_fines(spark: SparkSession, path: str) -> DataFrame:
 
 def desk_requests_replay(spark: SparkSession, path: str) -> DataFrame:
     """Apply every counter request in seq order; publish the final tables."""
-    root = job_root(spark, "desk_requests_replay", path)
+    root = run_root(spark, "desk_requests_replay", path)
     if not store.is_published(spark, root, "outcomes"):
         result = replay.replay_requests(_lib(spark, path), f"{root}/work/{store.new_version()}")
         for table in ("copies", "loans", "loan_returns", "fines"):

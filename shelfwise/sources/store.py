@@ -48,15 +48,28 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of every file below ``path``."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 
-def current_path(spark: SparkSession, root: str, table: str) -> str | None:
-    """Folder of the newest published version of ``table`` under ``root``."""
+def current_path(spark: SparkSession, root: str, table: str, before: str | None = None) -> str | None:
+    """Folder of the newest published version of ``table`` under ``root``, or
+    of the newest one older than version ``before``."""
     base = f"{root.rstrip('/')}/{table}"
     published = sorted(n[len(MARKER):] for n in list_names(spark, base) if n.startswith(MARKER))
+    if before:
+        published = [name for name in published if name < before]
     return f"{base}/{published[-1]}" if published else None
 
 

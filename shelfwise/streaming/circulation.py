@@ -21,11 +21,16 @@ from shelfwise.operators.ids import dense_ids
 from shelfwise.schema import AVAILABLE, ON_LOAN
 from shelfwise.sources import store
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.streaming.feeds import publish_batch, read_all_batches, run_to_end, stream_table
+from shelfwise.streaming.feeds import (
+    batch_version, publish_batch, read_all_batches, run_to_end, stream_table,
+)
 
 
-def _latest_or(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    path = store.current_path(spark, root, table)
+def _latest_or(spark: SparkSession, root: str, table: str, schema: str,
+               before_batch: int | None = None) -> DataFrame:
+    """Newest version of a table, or of what batches before one have published."""
+    before = None if before_batch is None else batch_version(before_batch)
+    path = store.current_path(spark, root, table, before)
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
@@ -144,16 +149,14 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
     first_fine = _max_fine_id(spark, source)
 
     def assess(batch: DataFrame, batch_id: int) -> None:
-        waiting = _latest_or(spark, out, "pending", PENDING_SCHEMA)
+        waiting = _latest_or(spark, out, "pending", PENDING_SCHEMA, batch_id)
         arrived = (batch.where(F.col("kind") == "return")
                    .select("return_id", "return_date", "loan_id"))
         candidates = waiting.unionByName(arrived).dropDuplicates(["return_id"])
         lookup = (read_table(spark, source, "loans").select("loan_id", "due_date")
                   .dropDuplicates(["loan_id"]))
         matched = candidates.join(lookup, "loan_id")
-        publish_batch(candidates.join(lookup.select("loan_id"), "loan_id", "left_anti"),
-                      out, "pending", batch_id)
-        counter = _latest_or(spark, out, "fine_counter", COUNTER_SCHEMA).first()
+        counter = _latest_or(spark, out, "fine_counter", COUNTER_SCHEMA, batch_id).first()
         start = counter["last_fine_id"] if counter else first_fine
         late = matched.where(F.col("return_date") > F.col("due_date"))
         days = days_between("return_date", "due_date")
@@ -165,6 +168,9 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
         last = written.agg(F.max("fine_id")).first()[0]
         publish_batch(spark.createDataFrame([(last if last is not None else start,)],
                                             COUNTER_SCHEMA), out, "fine_counter", batch_id)
+        # Last: returns leave the waiting list only when their fines are published.
+        publish_batch(candidates.join(lookup.select("loan_id"), "loan_id", "left_anti"),
+                      out, "pending", batch_id)
 
     run_to_end(events.writeStream.outputMode("append").foreachBatch(assess), f"{out}/_checkpoint")
     raised = read_all_batches(spark, out, "fines")

@@ -10,6 +10,7 @@ from serial_model import replay as serial_replay
 
 from shelfwise import jobs
 from shelfwise.plans import replay
+from shelfwise.schema import ALL_TABLES
 from shelfwise.sources.tables import load_tables
 
 
@@ -49,3 +50,16 @@ def test_replay_matches_serial_model(spark, small, scratch):
     got = {r["seq"]: tuple(r) for r in result.outcomes.collect()}
     assert got == serial_replay(small)
     assert result.rounds >= 1
+
+
+def test_requests_added_to_a_folder_are_processed(spark, small, scratch):
+    con = duckdb.connect()
+    for t in ALL_TABLES:
+        con.execute(f"COPY (SELECT * FROM read_parquet('{small}/{t}.parquet')) TO '{scratch}/{t}.parquet' (FORMAT parquet)")
+    requests = f"SELECT * FROM read_parquet('{small}/desk_requests.parquet')"
+    batches = {"checkout": jobs.checkout_batch, "reserve": jobs.reservation_batch, "return": jobs.return_batch}
+    for part in ("WHERE seq % 2 = 0", ""):
+        con.execute(f"COPY ({requests} {part}) TO '{scratch}/desk_requests.parquet' (FORMAT parquet)")
+        for kind, job in batches.items():
+            count = con.execute(f"SELECT count(*) FROM ({requests} {part}) WHERE kind = '{kind}'").fetchone()[0]
+            assert job(spark, scratch).count() == count

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 
 from shelfwise.plans import circulation
 from shelfwise.sources.tables import load_tables
@@ -49,3 +50,22 @@ def test_stream_late_fines_equals_batch(spark, small, scratch):
                                                         max_files_per_trigger=1).collect()}
     want = {tuple(r) for r in circulation.assess_late_fines(load_tables(spark, small)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("table", ["fines", "fine_counter", "pending"])
+def test_late_fines_survive_a_stop_after_each_published_table(spark, small, scratch, monkeypatch, table):
+    split_snapshot(small, scratch)
+    publish, stops = streams.publish_batch, []
+
+    def stop_once(df, root, name, batch_id):
+        publish(df, root, name, batch_id)
+        if name == table and batch_id == 1 and not stops:
+            stops.append(name)
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(streams, "publish_batch", stop_once)
+    with pytest.raises(Exception, match="stopped for the test"):
+        streams.stream_late_fines(spark, scratch, f"{scratch}/out", max_files_per_trigger=1)
+    got = [tuple(r) for r in streams.stream_late_fines(spark, scratch, f"{scratch}/out", max_files_per_trigger=1).collect()]
+    want = [tuple(r) for r in circulation.assess_late_fines(load_tables(spark, small)).collect()]
+    assert sorted(got) == sorted(want)
