@@ -258,6 +258,12 @@ def run_root(spark: SparkSession, job: str, path: str) -> str:
     return f"{job_root(spark, job, path)}/{hashlib.sha1(files.encode('utf-8')).hexdigest()[:16]}"
 
 
+def return_channel_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Share of returns handed in at the self-service kiosk, by month."""
+    channels = spark.read.parquet(f"{path.rstrip('/')}/return_channels.parquet")
+    return circulation.return_channel_by_month(_lib(spark, path)["loan_returns"], channels)
+
+
 # -- counter request batches -------------------------------------------------------
 
 def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:

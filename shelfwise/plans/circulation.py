@@ -142,6 +142,24 @@ def late_return_rate_by_month(lib: Tables) -> DataFrame:
             .withColumn("late_share", (F.col("late") / F.col("returns")).cast("double")))
 
 
+def return_channel_by_month(returns: DataFrame, channels: DataFrame) -> DataFrame:
+    """(month, returns, kiosk, desk, kiosk_share) per calendar month of return.
+
+    ``channels`` says where a return was handed in; returns without a usable
+    channel count in ``returns`` only.
+    """
+    dated = (returns.where("return_date is not null").groupBy("return_id")
+             .agg(F.min("return_date").alias("return_date")))
+    named = channels.groupBy("return_id").agg(F.max(F.lower(F.trim("channel"))).alias("channel"))
+    kiosk, desk = F.col("kiosk"), F.col("desk")
+    return (dated.join(named, "return_id", "left").groupBy(month_start("return_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("returns"),
+                 F.count(F.when(F.col("channel") == "kiosk", True)).alias("kiosk"),
+                 F.count(F.when(F.col("channel") == "desk", True)).alias("desk"))
+            .withColumn("kiosk_share", F.when(kiosk + desk > 0, (kiosk / F.nullif(kiosk + desk, F.lit(0)))
+                                              .cast("double"))))
+
+
 def assess_late_fines(lib: Tables, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
     """(return_id, loan_id, days_late, amount): the fine the late-return
     rule gives each stored return dated after its loan's due date."""
