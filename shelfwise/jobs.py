@@ -374,8 +374,9 @@ def desk_requests_replay(spark: SparkSession, path: str) -> DataFrame:
     """Apply every counter request in seq order; publish the final tables."""
     root = run_root(spark, "desk_requests_replay", path)
     if not store.is_published(spark, root, "outcomes"):
-        result = replay.replay_requests(_lib(spark, path), f"{root}/work/{store.new_version()}")
-        for table in ("copies", "loans", "loan_returns", "fines"):
-            store.publish(getattr(result, table), root, table)
+        lib = _lib(spark, path)
+        result = replay.replay_requests(lib, root)
+        for table, rows in replay.apply_changes(lib, result.changes).items():
+            store.publish(rows, root, table)
         store.publish(result.outcomes, root, "outcomes")
     return store.read_published(spark, root, "outcomes")

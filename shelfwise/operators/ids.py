@@ -17,12 +17,14 @@ ROWS_PER_BUCKET = 1 << 20
 
 
 def dense_ids(df: DataFrame, order: str, out: str, start: int | Column = 0,
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              rows_per_bucket: int = ROWS_PER_BUCKET, bucket: str | None = None) -> DataFrame:
     """Add ``out`` = ``start`` + 1, 2, ... following ascending ``order``.
 
-    ``order`` must be unique and non-null among the rows numbered.
+    ``order`` must be unique and non-null among the rows numbered.  ``bucket``
+    names a column that already cuts ``order`` into ranges, if there is one.
     """
-    tagged = df.withColumn("_bucket", range_bucket(df, order, rows_per_bucket))
+    tagged = df.withColumn("_bucket", F.col(bucket) if bucket
+                           else range_bucket(df, order, rows_per_bucket))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))

@@ -6,408 +6,238 @@ request of any kind: an accepted return frees its copy, closes its loan and
 may add an unpaid fine; a payment clears a fine; an accepted checkout lends
 its copy and opens a loan that a later return may name by its new id.
 
-The serial order is reproduced by parallel rounds.  The state is kept as
-events stamped with the ``seq`` of the request that caused them (copy
-status writes, per-member counter changes, closed loans, paid fines), and a
-request reads the state *as of its own seq*.  A pending request is decided
-in a round when no undecided earlier request can change what it reads:
-
-* copies, loans and fines are exclusive keys: a request waits for every
-  earlier pending request that may write the same key;
-* a member's open-loan and unpaid-fine counters are read through bounds:
-  the pending requests that could still move a counter give a range, and a
-  checkout is decided as soon as its guards hold or fail across the whole
-  range (the institutional account, with many open loans, is rejected in
-  bulk this way) or when it is the member's earliest pending request;
-* a return naming a loan created in the batch, or a payment naming a fine
-  created in the batch, waits until the earlier checkouts (or returns) are
-  all decided, since new ids follow their acceptance order.
-
-The earliest pending request is always decidable, so every round makes
-progress; rounds continue until nothing is pending.
+Everything a request sees follows from which earlier checkouts were accepted.
+So all requests are judged at once against a guess of the accepted checkouts,
+the verdicts become the next guess, and this repeats until a pass changes no
+checkout.  A verdict depends on lower ``seq`` only, so each pass settles at
+least the first request that was still wrong, and a guess that reproduces
+itself is the outcome of the serial pass.  The number of passes follows the
+longest chain of requests that really change each other's outcome, which is
+short, not the number of requests.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import DAILY_RATE, days_between, fee
-from shelfwise.operators.ids import dense_ids, max_key
-from shelfwise.operators.loans import distinct_loans, distinct_returns, open_loans
-from shelfwise.operators.running import running_totals
-from shelfwise.plans.desk import MAX_OPEN, _reason
+from shelfwise.operators.ids import ROWS_PER_BUCKET, dense_ids, max_key
+from shelfwise.operators.loans import open_loans, unpaid_fines_by_member
+from shelfwise.operators.ranges import range_bucket
+from shelfwise.operators.running import look_back
+from shelfwise.plans.desk import MAX_OPEN, _reason, set_copy_status
 from shelfwise.schema import AVAILABLE, ON_LOAN
+from shelfwise.sources import store
 
 Tables = Mapping[str, DataFrame]
 
 KINDS = ("checkout", "reserve", "return", "pay")
-NO_SEQ = 1 << 62
-# Event tables are unions of each round's new rows (written tables read
-# back); every COMPACT_EVERY rounds they are written as one table again.
-COMPACT_EVERY = 6
-
-_EVENT_SCHEMAS = {
-    "outcomes": "seq bigint, kind string, accepted boolean, reason string",
-    "copy_writes": "copy_id bigint, seq bigint, status string",
-    "member_deltas": "member_id bigint, seq bigint, d_open bigint, d_unpaid bigint",
-    "closes": "loan_id bigint, seq bigint",
-    "pays": "fine_id bigint, seq bigint",
-    "checkouts": "seq bigint, request_date date, due_date date, member_id bigint, "
-                 "copy_id bigint, employee_id bigint",
-    "returns": "seq bigint, loan_id bigint, member_id bigint, request_date date, "
-               "late boolean, amount decimal(10,2)",
-}
+
+# What a pass finds out about each request: the member and the copy it
+# concerns, and how it changes them.
+EFFECTS = {"accepted": "boolean", "reason": "string", "on_member": "bigint", "on_copy": "bigint",
+           "opened": "bigint", "owed": "bigint", "new_status": "string", "fined": "boolean",
+           "amount": "decimal(10,2)", "pays": "boolean"}
 
 
 @dataclass
-class ReplayResult:
-    outcomes: DataFrame
-    copies: DataFrame
+class Changes:
+    """What a run of requests adds to the tables and changes in them."""
     loans: DataFrame
     loan_returns: DataFrame
     fines: DataFrame
-    rounds: int
+    copy_status: DataFrame
+    paid_fines: DataFrame
 
 
-def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
+CHANGE_TABLES = tuple(f.name for f in fields(Changes))
 
 
-def request_features(lib: Tables, requests: DataFrame) -> DataFrame:
-    """Requests with every fact the stored tables give about them."""
-    loans = lib["loans"]
-    returns = lib["loan_returns"]
-    copies = lib["copies"].select("copy_id", F.col("status").alias("base_status"),
-                                  F.lit(True).alias("copy_exists"))
-    base_loans = distinct_loans(loans, "member_id", "copy_id", "due_date").select(
-        "loan_id", F.col("member_id").alias("l_member"), F.col("copy_id").alias("l_copy"),
-        F.col("due_date").alias("l_due"), F.lit(True).alias("loan_exists"))
-    fine_member = (distinct_returns(returns, "loan_id")
-                   .join(distinct_loans(loans, "member_id"), "loan_id")
-                   .select("return_id", F.col("member_id").alias("f_member")))
-    base_fines = (lib["fines"].dropDuplicates(["fine_id"])
-                  .join(fine_member, "return_id", "left")
-                  .select("fine_id", F.col("paid").alias("f_paid"), "f_member",
-                          F.lit(True).alias("fine_exists")))
-    open0 = (open_loans(loans, returns, "member_id").groupBy("member_id")
-             .agg(F.count(F.lit(1)).alias("open0")))
-    unpaid0 = (lib["fines"].where(F.col("paid") == F.lit(False)).dropDuplicates(["fine_id"])
-               .join(fine_member, "return_id")
-               .groupBy(F.col("f_member").alias("member_id"))
-               .agg(F.count(F.lit(1)).alias("unpaid0")))
-    return (requests.where(F.col("kind").isin(*KINDS))
-            .select("seq", "kind", "request_date", "member_id", "copy_id", "employee_id",
-                    "due_date", "loan_id", "fine_id")
-            .join(copies, "copy_id", "left")
-            .join(_flag(lib["members"], "member_id", "member_exists"), "member_id", "left")
-            .join(_flag(lib["employees"], "employee_id", "employee_exists"), "employee_id", "left")
-            .join(base_loans, "loan_id", "left")
-            .join(_flag(returns, "loan_id", "returned_base"), "loan_id", "left")
-            .join(base_fines, "fine_id", "left")
-            .join(open0, "member_id", "left")
-            .join(unpaid0, "member_id", "left")
-            .fillna(False, ["copy_exists", "member_exists", "employee_exists", "loan_exists",
-                            "returned_base", "fine_exists"])
-            .fillna(0, ["open0", "unpaid0"]))
+def apply_changes(lib: Tables, changes: Changes) -> dict[str, DataFrame]:
+    """The copies, loans, returns and fines of ``lib`` after ``changes``."""
+    status = changes.copy_status.groupBy("copy_id").agg(F.max_by("status", "seq").alias("status"))
+    paid = changes.paid_fines.distinct().withColumn("_paid", F.lit(True))
+    fines = lib["fines"].unionByName(changes.fines).join(paid, "fine_id", "left")
+    return {
+        "copies": set_copy_status(lib["copies"], status),
+        "loans": lib["loans"].unionByName(changes.loans),
+        "loan_returns": lib["loan_returns"].unionByName(changes.loan_returns),
+        "fines": fines.withColumn("paid", F.coalesce("_paid", "paid")).select(lib["fines"].columns),
+    }
 
 
 def _is(kind: str) -> Column:
     return F.col("kind") == F.lit(kind)
 
 
-def _min_seq(df: DataFrame, cond: Column) -> int:
-    v = df.where(cond).agg(F.min("seq")).first()[0]
-    return int(v) if v is not None else NO_SEQ
-
-
-class _Replay:
-    def __init__(self, lib: Tables, requests: DataFrame, max_open: int, daily_rate: Decimal,
-                 work: str):
-        self.lib = lib
-        self.spark = requests.sparkSession
-        self.max_open = max_open
-        self.rate = daily_rate
-        self.work = work.rstrip("/")
-        self.cuts = 0
-        self.recorded = 0
-        self.max_loan = max_key(lib["loans"], "loan_id")
-        self.max_return = max_key(lib["loan_returns"], "return_id")
-        self.max_fine = max_key(lib["fines"], "fine_id")
-        self.pending = self._cut(request_features(lib, requests))
-        self.events = {k: self.spark.createDataFrame([], s) for k, s in _EVENT_SCHEMAS.items()}
-        lo_hi = self.pending.agg(F.min("seq"), F.max("seq")).first()
-        span = (lo_hi[1] - lo_hi[0] + 1) if lo_hi[0] is not None else 1
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions", "8"))
-        self.range_width = max(1, span // max(1, parts * 4))
-
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to the work folder and read it back.
-
-        Reading the written table gives a plan with no lineage and no
-        inherited constraints; plans of later rounds stay as small as those
-        of the first.
-        """
-        self.cuts += 1
-        path = f"{self.work}/t{self.cuts:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    # -- numbering of rows created by the batch ----------------------------------
-
-    def new_loans(self, before: int) -> DataFrame:
-        acc = self.events["checkouts"].where(F.col("seq") < before)
-        return dense_ids(acc, "seq", "loan_id", self.max_loan)
-
-    def new_fines(self, before: int) -> DataFrame:
-        late = self.events["returns"].where(F.col("late") & (F.col("seq") < before))
-        return dense_ids(late, "seq", "fine_id", self.max_fine)
-
-    # -- one round ------------------------------------------------------------------
-
-    def round(self) -> int:
-        p = self.pending
-        settled_c = _min_seq(p, _is("checkout"))
-        settled_t = _min_seq(p, _is("return"))
-        created = self.new_loans(settled_c).select(
-            "loan_id", F.col("seq").alias("n_seq"), F.col("member_id").alias("n_member"),
-            F.col("copy_id").alias("n_copy"), F.col("due_date").alias("n_due"))
-        raised = self.new_fines(settled_t).select(
-            "fine_id", F.col("seq").alias("nf_seq"), F.col("member_id").alias("nf_member"))
-        # Resolve references to loans and fines created in the batch.
-        p = (p.join(created, "loan_id", "left")
-             .withColumn("n_member", F.when(F.col("n_seq") < F.col("seq"), F.col("n_member")))
-             .withColumn("n_copy", F.when(F.col("n_seq") < F.col("seq"), F.col("n_copy")))
-             .withColumn("n_due", F.when(F.col("n_seq") < F.col("seq"), F.col("n_due")))
-             .withColumn("n_exists", F.coalesce(F.col("n_seq") < F.col("seq"), F.lit(False)))
-             .join(raised, "fine_id", "left")
-             .withColumn("nf_member", F.when(F.col("nf_seq") < F.col("seq"), F.col("nf_member")))
-             .withColumn("nf_exists", F.coalesce(F.col("nf_seq") < F.col("seq"), F.lit(False))))
-        t_missing = F.col("loan_id").isNull() | F.col("request_date").isNull()
-        p = (p.withColumn("t_missing", t_missing)
-             .withColumn("t_resolved", (F.col("loan_id") <= self.max_loan)
-                         | (F.col("seq") < F.lit(settled_c)))
-             .withColumn("t_exists", F.col("loan_exists") | F.col("n_exists"))
-             .withColumn("t_member", F.coalesce("l_member", "n_member"))
-             .withColumn("t_copy", F.coalesce("l_copy", "n_copy"))
-             .withColumn("t_due", F.coalesce("l_due", "n_due"))
-             .withColumn("p_resolved", (F.col("fine_id") <= self.max_fine)
-                         | (F.col("seq") < F.lit(settled_t)))
-             .withColumn("p_exists", F.col("fine_exists") | F.col("nf_exists"))
-             .withColumn("p_member", F.coalesce("f_member", "nf_member")))
-        p = self._cut(p)
-
-        is_c, is_v, is_t, is_p = _is("checkout"), _is("reserve"), _is("return"), _is("pay")
-        t_writer = is_t & ~F.col("t_missing") & F.col("t_resolved") & F.col("t_exists") \
-            & ~F.col("returned_base")
-        p_writer = is_p & F.col("fine_id").isNotNull() & F.col("p_resolved") & F.col("p_exists")
-        barrier = _min_seq(p, (is_t & ~F.col("t_missing") & ~F.col("t_resolved"))
-                           | (is_p & F.col("fine_id").isNotNull() & ~F.col("p_resolved")))
-
-        copy_writers = (p.where(is_c & F.col("copy_id").isNotNull()).select("copy_id", "seq")
-                        .unionByName(p.where(t_writer).select(F.col("t_copy").alias("copy_id"), "seq"))
-                        .groupBy("copy_id").agg(F.min("seq").alias("cw_min")))
-        member_rows = (p.where(is_c & F.col("member_id").isNotNull())
-                       .select("member_id", "seq", F.lit(1).alias("c"), F.lit(0).alias("t"),
-                               F.lit(0).alias("tl"), F.lit(0).alias("pp"))
-                       .unionByName(p.where(t_writer & F.col("t_member").isNotNull()).select(
-                           F.col("t_member").alias("member_id"), "seq", F.lit(0).alias("c"),
-                           F.lit(1).alias("t"),
-                           F.coalesce((F.col("request_date") > F.col("t_due")).cast("int"),
-                                      F.lit(0)).alias("tl"),
-                           F.lit(0).alias("pp")))
-                       .unionByName(p.where(p_writer & F.col("p_member").isNotNull()).select(
-                           F.col("p_member").alias("member_id"), "seq", F.lit(0).alias("c"),
-                           F.lit(0).alias("t"), F.lit(0).alias("tl"), F.lit(1).alias("pp"))))
-        member_writers = member_rows.groupBy("member_id").agg(
-            F.min("seq").alias("mw_min"), F.sum("c").alias("c_tot"), F.sum("t").alias("t_tot"),
-            F.sum("tl").alias("tl_tot"), F.sum("pp").alias("p_tot"))
-        loan_min = (p.where(is_t & F.col("loan_id").isNotNull())
-                    .groupBy("loan_id").agg(F.min("seq").alias("l_min")))
-        fine_min = (p.where(is_p & F.col("fine_id").isNotNull())
-                    .groupBy("fine_id").agg(F.min("seq").alias("f_min")))
-
-        seq = F.col("seq")
-        p = (p.join(copy_writers, "copy_id", "left").join(member_writers, "member_id", "left")
-             .join(loan_min, "loan_id", "left").join(fine_min, "fine_id", "left"))
-        copy_clear_c = F.col("copy_id").isNull() | (F.col("cw_min") == seq)
-        copy_clear_v = F.col("copy_id").isNull() | F.col("cw_min").isNull() | (F.col("cw_min") > seq)
-        ready = (
-            (is_c & (seq < barrier) & copy_clear_c)
-            | (is_v & (seq < barrier) & copy_clear_v)
-            | (is_t & (F.col("t_missing") | ((F.col("l_min") == seq) & F.col("t_resolved"))))
-            | (is_p & (F.col("fine_id").isNull()
-                       | ((F.col("f_min") == seq) & F.col("p_resolved")))))
-        cand = self._cut(p.where(ready))
-
-        decided = self._decide(cand)
-        decided = self._cut(decided)
-        n = decided.count()
-        if n == 0:
-            raise RuntimeError("replay made no progress")
-        self._record(decided)
-        self.pending = self._cut(self.pending.join(decided.select("seq"), "seq", "left_anti"))
-        return n
-
-    def _copy_status_asof(self, cand: DataFrame) -> DataFrame:
-        writes = self.events["copy_writes"].select(
-            "copy_id", F.col("seq").alias("w_seq"), F.col("status").alias("w_status"))
-        latest = (cand.where(F.col("copy_id").isNotNull()).select("seq", "copy_id")
-                  .join(writes, "copy_id").where(F.col("w_seq") < F.col("seq"))
-                  .groupBy("seq").agg(F.max_by("w_status", "w_seq").alias("_written")))
-        return (cand.join(latest, "seq", "left")
-                .withColumn("status_now", F.when(F.col("_written").isNotNull(), F.col("_written"))
-                            .otherwise(F.col("base_status"))))
-
-    def _member_asof(self, cand: DataFrame) -> DataFrame:
-        deltas = self.events["member_deltas"].select(
-            "member_id", "seq", "d_open", "d_unpaid", F.lit(False).alias("_cand"))
-        readers = (cand.where(_is("checkout") & F.col("member_id").isNotNull())
-                   .select("member_id", "seq", F.lit(0).cast("bigint").alias("d_open"),
-                           F.lit(0).cast("bigint").alias("d_unpaid"), F.lit(True).alias("_cand")))
-        runs = (running_totals(deltas.unionByName(readers), "member_id", "seq",
-                               ["d_open", "d_unpaid"], self.range_width)
-                .where(F.col("_cand")).select("seq", "d_open_run", "d_unpaid_run"))
-        return (cand.join(runs, "seq", "left")
-                .withColumn("open_now", F.col("open0") + F.coalesce("d_open_run", F.lit(0)))
-                .withColumn("unpaid_now", F.col("unpaid0") + F.coalesce("d_unpaid_run", F.lit(0))))
-
-    def _decide(self, cand: DataFrame) -> DataFrame:
-        c = self._member_asof(self._copy_status_asof(cand))
-        seq = F.col("seq")
-        is_c, is_v, is_t, is_p = _is("checkout"), _is("reserve"), _is("return"), _is("pay")
-        # Checkouts.
-        copy_fail = F.coalesce(F.col("status_now") != F.lit(AVAILABLE), F.lit(False))
-        exact = F.col("member_id").isNull() | (F.col("mw_min") == seq)
-        o, u = F.col("open_now"), F.col("unpaid_now")
-        lo_o = o - F.coalesce("t_tot", F.lit(0))
-        hi_o = o + F.coalesce("c_tot", F.lit(1)) - 1
-        lo_u = u - F.coalesce("p_tot", F.lit(0))
-        hi_u = u + F.coalesce("tl_tot", F.lit(0))
-        limit_known = exact | (lo_o >= self.max_open) | (hi_o < self.max_open)
-        limit = F.when(exact, o >= self.max_open).otherwise(lo_o >= self.max_open)
-        owes_known = exact | (lo_u > 0) | (hi_u <= 0)
-        owes = F.when(exact, u > 0).otherwise(lo_u > 0)
-        c_ready = copy_fail | (limit_known & (limit | owes_known))
-        missing_c = (F.col("request_date").isNull() | F.col("due_date").isNull()
-                     | F.col("member_id").isNull() | F.col("copy_id").isNull()
-                     | F.col("employee_id").isNull())
-        c_reason = _reason(
-            (copy_fail, "copy_unavailable"), (limit, "loan_limit"), (owes, "unpaid_fines"),
-            (missing_c, "missing_value"),
-            (F.col("due_date") < F.col("request_date"), "due_before_loan"),
-            (~F.col("member_exists") | ~F.col("copy_exists") | ~F.col("employee_exists"),
-             "unknown_reference"))
-        # Reservations.
-        v_reason = _reason(
-            (F.col("copy_id").isNull() | ~F.col("copy_exists") | F.col("status_now").isNull(),
-             "copy_not_found"),
-            (F.col("status_now") != F.lit(ON_LOAN), "copy_not_on_loan"),
-            (F.col("request_date").isNull() | F.col("member_id").isNull(), "missing_value"),
-            (~F.col("member_exists"), "unknown_reference"))
-        # Returns: a loan closed earlier in the batch is already returned.
-        closed = self.events["closes"].select("loan_id").distinct().withColumn("_closed", F.lit(True))
-        c = c.join(closed, "loan_id", "left")
-        t_reason = _reason(
-            (F.col("t_missing"), "missing_value"),
-            (F.col("returned_base") | F.coalesce("_closed", F.lit(False)), "already_returned"),
-            (~F.col("t_exists"), "unknown_reference"))
-        reason = (F.when(is_c, c_reason).when(is_v, v_reason).when(is_t, t_reason)
-                  .otherwise(F.lit(None).cast("string")))
-        # Payments: the fine is unpaid now unless an earlier payment cleared it.
-        paid = self.events["pays"].select("fine_id").distinct().withColumn("_paid_before", F.lit(True))
-        c = c.join(paid, "fine_id", "left")
-        unpaid_now = (~F.coalesce("_paid_before", F.lit(False))
-                      & F.when(F.col("fine_exists"), F.coalesce(F.col("f_paid") == F.lit(False),
-                                                                F.lit(False)))
-                      .otherwise(F.col("nf_exists")))
-        return (c.where(~is_c | c_ready)
-                .withColumn("reason", reason)
-                .withColumn("accepted", F.col("reason").isNull())
-                .withColumn("fine_unpaid", unpaid_now)
-                .withColumn("late", F.coalesce(F.col("request_date") > F.col("t_due"), F.lit(False))))
-
-    def _record(self, d: DataFrame) -> None:
-        ev = self.events
-        ok = F.col("accepted")
-        c_ok = d.where(_is("checkout") & ok)
-        t_ok = d.where(_is("return") & ok)
-        pay = d.where(_is("pay") & F.col("fine_id").isNotNull() & F.col("p_exists"))
-        add = {
-            "outcomes": d.select("seq", "kind", "accepted", "reason"),
-            "copy_writes": c_ok.select("copy_id", "seq", F.lit(ON_LOAN).alias("status"))
-            .unionByName(t_ok.where(F.col("t_copy").isNotNull())
-                         .select(F.col("t_copy").alias("copy_id"), "seq",
-                                 F.lit(AVAILABLE).alias("status"))),
-            "member_deltas": c_ok.select("member_id", "seq", F.lit(1).cast("bigint").alias("d_open"),
-                                         F.lit(0).cast("bigint").alias("d_unpaid"))
-            .unionByName(t_ok.where(F.col("t_member").isNotNull()).select(
-                F.col("t_member").alias("member_id"), "seq", F.lit(-1).cast("bigint").alias("d_open"),
-                F.col("late").cast("bigint").alias("d_unpaid")))
-            .unionByName(pay.where(F.col("fine_unpaid") & F.col("p_member").isNotNull()).select(
-                F.col("p_member").alias("member_id"), "seq", F.lit(0).cast("bigint").alias("d_open"),
-                F.lit(-1).cast("bigint").alias("d_unpaid"))),
-            "closes": t_ok.select("loan_id", "seq"),
-            "pays": pay.select("fine_id", "seq"),
-            "checkouts": c_ok.select("seq", "request_date", "due_date", "member_id", "copy_id",
-                                     "employee_id"),
-            "returns": t_ok.select("seq", "loan_id", F.col("t_member").alias("member_id"),
-                                   "request_date", "late",
-                                   fee(days_between("request_date", "t_due"), self.rate)
-                                   .alias("amount")),
-        }
-        self.recorded += 1
-        compact = self.recorded % COMPACT_EVERY == 0
-        for k, rows in add.items():
-            ev[k] = ev[k].unionByName(rows)
-            if compact:
-                ev[k] = self._cut(ev[k])
-
-    # -- final tables -------------------------------------------------------------------
-
-    def result(self, rounds: int) -> ReplayResult:
-        lib, ev = self.lib, self.events
-        loans_new = self.new_loans(NO_SEQ)
-        returns_new = dense_ids(ev["returns"], "seq", "return_id", self.max_return)
-        fines_new = dense_ids(returns_new.where(F.col("late")), "seq", "fine_id", self.max_fine)
-        pays = ev["pays"].select("fine_id").distinct().withColumn("_paid", F.lit(True))
-        latest = (ev["copy_writes"].groupBy("copy_id")
-                  .agg(F.max_by("status", "seq").alias("_status")))
-        copies = lib["copies"]
-        return ReplayResult(
-            outcomes=ev["outcomes"],
-            copies=(copies.join(latest, "copy_id", "left")
-                    .select(*[F.coalesce("_status", "status").alias("status") if c == "status"
-                              else F.col(c) for c in copies.columns])),
-            loans=lib["loans"].unionByName(loans_new.select(
-                "loan_id", F.col("request_date").alias("loan_date"), "due_date", "member_id",
-                "copy_id", "employee_id")),
-            loan_returns=lib["loan_returns"].unionByName(returns_new.select(
-                "return_id", F.col("request_date").alias("return_date"), "loan_id")),
-            fines=(lib["fines"].unionByName(fines_new.select(
-                "fine_id", "amount", F.lit(False).alias("paid"), "return_id"))
-                .join(pays, "fine_id", "left")
-                .select("fine_id", "amount",
-                        F.when(F.col("_paid"), F.lit(True)).otherwise(F.col("paid")).alias("paid"),
-                        "return_id")),
-            rounds=rounds)
-
-
-def replay_requests(lib: Tables, work: str, requests: DataFrame | None = None,
+def request_features(lib: Tables, requests: DataFrame) -> DataFrame:
+    """Requests with what the stored tables say about the rows they name.
+
+    ``copy``, ``loan`` and ``fine`` are null where no such row is stored.
+    Each kind is looked up on its own, by columns that the kind fills.
+    """
+    requests = (requests.where(F.col("kind").isin(*KINDS))
+                .select("seq", "kind", "request_date", "member_id", "copy_id", "employee_id",
+                        "due_date", "loan_id", "fine_id")
+                .withColumn("slot", range_bucket(requests, "seq", ROWS_PER_BUCKET)))
+    loans, returns = lib["loans"], lib["loan_returns"]
+    known = F.lit(True)
+
+    asked = requests.where(_is("checkout") | _is("reserve"))
+    askers = asked.select("member_id").distinct()
+    out = (open_loans(loans.join(askers, "member_id", "left_semi"), returns, "member_id")
+           .groupBy("member_id").agg(F.count(F.lit(1)).alias("stored_open")))
+    owing = (unpaid_fines_by_member(loans, returns, lib["fines"])
+             .groupBy("member_id").agg(F.count(F.lit(1)).alias("stored_owed")))
+    members = lib["members"].select("member_id").distinct().withColumn("member_known", known)
+    staff = lib["employees"].select("employee_id").distinct().withColumn("employee_known", known)
+    asked = (asked.join(lib["copies"].select("copy_id", F.struct("status").alias("copy")), "copy_id", "left")
+             .join(members, "member_id", "left").join(staff, "employee_id", "left")
+             .join(out, "member_id", "left").join(owing, "member_id", "left"))
+
+    handed_in = requests.where(_is("return"))
+    named = handed_in.select("loan_id").distinct()
+    stored_loans = (loans.join(named, "loan_id", "left_semi").dropDuplicates(["loan_id"])
+                    .select("loan_id", F.struct("member_id", "copy_id", "due_date").alias("loan")))
+    closed = (returns.join(named, "loan_id", "left_semi").select("loan_id").distinct()
+              .withColumn("returned", known))
+    handed_in = handed_in.join(stored_loans, "loan_id", "left").join(closed, "loan_id", "left")
+
+    payments = requests.where(_is("pay"))
+    fines = lib["fines"].join(payments.select("fine_id").distinct(), "fine_id", "left_semi")
+    owed_by = (fines.where(~F.col("paid")).select("fine_id", "return_id")
+               .join(returns.select("return_id", "loan_id"), "return_id")
+               .join(loans.select("loan_id", "member_id"), "loan_id")
+               .groupBy("fine_id").agg(F.first("member_id").alias("debtor")))
+    stored_fines = (fines.dropDuplicates(["fine_id"]).join(owed_by, "fine_id", "left")
+                    .select("fine_id", F.struct("paid", "debtor").alias("fine")))
+    payments = payments.join(stored_fines, "fine_id", "left")
+
+    every = (asked.unionByName(handed_in, allowMissingColumns=True)
+             .unionByName(payments, allowMissingColumns=True))
+    return every.select("*", *[F.lit(None).cast(t).alias(c) for c, t in EFFECTS.items()])
+
+
+def _firsts(rows: DataFrame, key: str) -> DataFrame:
+    """(key, first_seq): the earliest of ``rows`` for each key."""
+    return rows.groupBy(key).agg(F.min("seq").alias("first_seq"))
+
+
+def _judge_returns(returns: DataFrame, lent: DataFrame, daily_rate: Decimal) -> DataFrame:
+    """Accept the first valid return of each loan, stored or made by an earlier request."""
+    made = lent.select("loan_id", F.struct("seq", "member_id", "copy_id", "due_date").alias("made"))
+    new = F.when(F.col("made.seq") < F.col("seq"),
+                 F.struct("made.member_id", "made.copy_id", "made.due_date"))
+    rows = returns.join(made, "loan_id", "left").withColumn("loan_now", F.coalesce("loan", new))
+    missing = F.col("loan_id").isNull() | F.col("request_date").isNull()
+    valid = ~missing & F.col("returned").isNull() & F.col("loan_now").isNotNull()
+    rows = rows.join(_firsts(rows.where(valid), "loan_id"), "loan_id", "left")
+    reason = _reason((missing, "missing_value"),
+                     (F.col("returned") | (F.col("first_seq") < F.col("seq")), "already_returned"),
+                     (F.col("loan_now").isNull(), "unknown_reference"))
+    late = F.coalesce(F.col("request_date") > F.col("loan_now.due_date"), F.lit(False))
+    ok = F.col("reason").isNull()
+    return (rows.withColumn("reason", reason).withColumns({
+        "accepted": ok, "on_member": F.col("loan_now.member_id"), "on_copy": F.col("loan_now.copy_id"),
+        "opened": -ok.cast("bigint"), "owed": (ok & late).cast("bigint"), "fined": ok & late,
+        "new_status": F.when(ok, F.lit(AVAILABLE)),
+        "amount": F.when(ok & late, fee(days_between("request_date", "loan_now.due_date"), daily_rate)),
+    }).select(returns.columns))
+
+
+def _judge_payments(payments: DataFrame, raised: DataFrame) -> DataFrame:
+    """Accept every payment; the first one for an unpaid fine lowers the member's debt."""
+    made = raised.select("fine_id", F.struct("seq", "on_member").alias("made"))
+    new = F.coalesce(F.col("made.seq") < F.col("seq"), F.lit(False))
+    rows = payments.join(made, "fine_id", "left").withColumns({
+        "accepted": F.lit(True), "pays": F.col("fine").isNotNull() | new,
+        "on_member": F.coalesce("fine.debtor", F.when(new, F.col("made.on_member")))})
+    rows = rows.join(_firsts(rows.where("on_member is not null"), "fine_id"), "fine_id", "left")
+    clears = F.coalesce(F.col("first_seq") == F.col("seq"), F.lit(False))
+    return rows.withColumn("owed", -clears.cast("bigint")).select(payments.columns)
+
+
+def judge(requests: DataFrame, last_loan: int, last_fine: int, max_open: int = MAX_OPEN,
+          daily_rate: Decimal = DAILY_RATE) -> DataFrame:
+    """One pass: judge every request, given the checkouts that ``requests`` has
+    as accepted.  ``guess`` keeps what was assumed."""
+    guess = F.coalesce("accepted", F.lit(False))
+    requests = requests.withColumn("guess", _is("checkout") & guess)
+    lent = dense_ids(requests.where("guess"), "seq", "loan_id", last_loan, bucket="slot")
+    returns = _judge_returns(requests.where(_is("return")), lent, daily_rate)
+    raised = dense_ids(returns.where("fined"), "seq", "fine_id", last_fine, bucket="slot")
+    payments = _judge_payments(requests.where(_is("pay")), raised)
+    asked = requests.where(_is("checkout") | _is("reserve")).withColumns({
+        "on_member": F.when(_is("checkout"), F.col("member_id")), "on_copy": F.col("copy_id"),
+        "opened": F.col("guess").cast("bigint"), "new_status": F.when(F.col("guess"), F.lit(ON_LOAN))})
+
+    rows = asked.unionByName(returns).unionByName(payments)
+    rows = look_back(rows, "on_member", "seq", "slot", sums=["opened", "owed"])
+    rows = look_back(rows, "on_copy", "seq", "slot", latest=["new_status"])
+    status = F.coalesce("new_status_before", "copy.status")
+    zero = F.lit(0)
+    missing = F.col("request_date").isNull() | F.col("member_id").isNull()
+    no_copy, no_member = F.col("copy").isNull(), F.col("member_known").isNull()
+    checkout = _reason(
+        (status != F.lit(AVAILABLE), "copy_unavailable"),
+        (F.coalesce("stored_open", zero) + F.col("opened_before") >= max_open, "loan_limit"),
+        (F.coalesce("stored_owed", zero) + F.col("owed_before") > 0, "unpaid_fines"),
+        (missing | F.col("due_date").isNull() | F.col("copy_id").isNull()
+         | F.col("employee_id").isNull(), "missing_value"),
+        (F.col("due_date") < F.col("request_date"), "due_before_loan"),
+        (no_member | no_copy | F.col("employee_known").isNull(), "unknown_reference"))
+    reserve = _reason(
+        (no_copy | status.isNull(), "copy_not_found"), (status != F.lit(ON_LOAN), "copy_not_on_loan"),
+        (missing, "missing_value"), (no_member, "unknown_reference"))
+    reason = F.when(_is("checkout"), checkout).when(_is("reserve"), reserve).otherwise(F.col("reason"))
+    return (rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+            .select(requests.columns))
+
+
+@dataclass
+class ReplayResult:
+    outcomes: DataFrame
+    changes: Changes
+    passes: int
+
+
+def replay_requests(lib: Tables, root: str, requests: DataFrame | None = None,
                     max_open: int = MAX_OPEN, daily_rate: Decimal = DAILY_RATE) -> ReplayResult:
     """Apply ``requests`` (default: all of ``desk_requests``) to the tables in
-    ``seq`` order; return the outcomes and the tables afterwards.
+    ``seq`` order; return the outcomes and what they change.
 
-    ``work`` is a fresh folder on shared storage for the round tables.
+    Every pass is published under ``root``, on shared storage and used for these
+    requests and tables only; a run that was stopped goes on from its last pass.
     """
-    r = _Replay(lib, lib["desk_requests"] if requests is None else requests,
-                max_open, daily_rate, work)
-    rounds = 0
-    while not r.pending.isEmpty():
-        r.round()
-        rounds += 1
-    return r.result(rounds)
+    requests = lib["desk_requests"] if requests is None else requests
+    spark = requests.sparkSession
+    last_loan, last_return, last_fine = (max_key(lib[t], k) for t, k in (
+        ("loans", "loan_id"), ("loan_returns", "return_id"), ("fines", "fine_id")))
+    if not store.is_published(spark, root, "passes"):
+        store.publish(request_features(lib, requests), root, "passes")
+    passes, settled = 0, False
+    while not settled:
+        judged = judge(store.read_published(spark, root, "passes").drop("guess"),
+                       last_loan, last_fine, max_open, daily_rate)
+        store.publish(judged, root, "passes")
+        rows = store.read_published(spark, root, "passes")
+        settled = rows.where(_is("checkout") & (F.col("guess") != F.col("accepted"))).isEmpty()
+        passes += 1
+
+    lent = dense_ids(rows.where(_is("checkout") & F.col("accepted")), "seq", "loan_id", last_loan, bucket="slot")
+    back = dense_ids(rows.where(_is("return") & F.col("accepted")), "seq", "return_id", last_return, bucket="slot")
+    fined = dense_ids(back.where("fined"), "seq", "fine_id", last_fine, bucket="slot")
+    changes = Changes(
+        loans=lent.select("loan_id", F.col("request_date").alias("loan_date"), "due_date",
+                          "member_id", "copy_id", "employee_id"),
+        loan_returns=back.select("return_id", F.col("request_date").alias("return_date"), "loan_id"),
+        fines=fined.select("fine_id", "amount", F.lit(False).alias("paid"), "return_id"),
+        copy_status=rows.where("new_status is not null and on_copy is not null")
+        .select(F.col("on_copy").alias("copy_id"), "seq", F.col("new_status").alias("status")),
+        paid_fines=rows.where("pays").select("fine_id"))
+    return ReplayResult(rows.select("seq", "kind", "accepted", "reason"), changes, passes)

@@ -100,7 +100,8 @@ def replay(path: str, max_open: int = 3, rate: Decimal = Decimal("1.00")) -> dic
                 next_return += 1
                 return_loan[next_return] = loan
                 lm, lc, ldue = loans[loan]
-                status[lc] = "available"
+                if lc in status:
+                    status[lc] = "available"
                 if d > ldue:
                     next_fine += 1
                     fines[next_fine] = [False, next_return]

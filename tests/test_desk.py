@@ -46,10 +46,10 @@ def test_rerun_returns_the_published_outcomes(spark, small):
 
 
 def test_replay_matches_serial_model(spark, small, scratch):
-    result = replay.replay_requests(load_tables(spark, small), f"{scratch}/work")
+    result = replay.replay_requests(load_tables(spark, small), scratch)
     got = {r["seq"]: tuple(r) for r in result.outcomes.collect()}
     assert got == serial_replay(small)
-    assert result.rounds >= 1
+    assert result.passes >= 1
 
 
 def test_requests_added_to_a_folder_are_processed(spark, small, scratch):
