@@ -10,244 +10,112 @@ resumes its own earlier output.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import (
-    approx, circulation, desk, exports, ingest, members, quality, replay, reports,
+    approx, chain, circulation, collection, desk, exports, ingest, members, notices, quality,
+    replay, reports, suggestions,
 )
 from shelfwise.session import job_root
 from shelfwise.sources import store
 from shelfwise.sources.tables import load_tables
 from shelfwise.streaming import circulation as streams
+from shelfwise.streaming import desk as desk_stream
 
+Job = Callable[[SparkSession, str], DataFrame]
 
-def _lib(spark: SparkSession, path: str):
-    return load_tables(spark, path)
 
-
-# -- reports -----------------------------------------------------------------
-
-def book_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return reports.book_catalog(_lib(spark, path))
-
-
-def books_with_authors(spark: SparkSession, path: str) -> DataFrame:
-    return reports.books_with_authors(_lib(spark, path))
-
-
-def available_copies(spark: SparkSession, path: str) -> DataFrame:
-    return reports.available_copies(_lib(spark, path))
-
-
-def return_history(spark: SparkSession, path: str) -> DataFrame:
-    return reports.return_history(_lib(spark, path))
-
-
-def fine_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return reports.fine_ledger(_lib(spark, path))
-
-
-def most_borrowed_titles(spark: SparkSession, path: str) -> DataFrame:
-    return reports.most_borrowed_titles(_lib(spark, path))
+def on_snapshot(plan: Callable[..., DataFrame]) -> Job:
+    """The job that runs ``plan`` on the tables of a snapshot folder."""
+    @functools.wraps(plan)
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return plan(load_tables(spark, path))
+    return job
 
 
-def unpaid_fines(spark: SparkSession, path: str) -> DataFrame:
-    return reports.unpaid_fines(_lib(spark, path))
-
-
-def titles_per_author(spark: SparkSession, path: str) -> DataFrame:
-    return reports.titles_per_author(_lib(spark, path))
-
-
-def never_borrowed_copies(spark: SparkSession, path: str) -> DataFrame:
-    return reports.never_borrowed_copies(_lib(spark, path))
-
+# -- reports -----------------------------------------------------------------
 
-def employee_loans_latest_month(spark: SparkSession, path: str) -> DataFrame:
-    return reports.employee_loans_latest_month(_lib(spark, path))
+book_catalog = on_snapshot(reports.book_catalog)
+books_with_authors = on_snapshot(reports.books_with_authors)
+available_copies = on_snapshot(reports.available_copies)
+return_history = on_snapshot(reports.return_history)
+fine_ledger = on_snapshot(reports.fine_ledger)
+most_borrowed_titles = on_snapshot(reports.most_borrowed_titles)
+unpaid_fines = on_snapshot(reports.unpaid_fines)
+titles_per_author = on_snapshot(reports.titles_per_author)
+never_borrowed_copies = on_snapshot(reports.never_borrowed_copies)
+employee_loans_latest_month = on_snapshot(reports.employee_loans_latest_month)
 
 
 # -- members -----------------------------------------------------------------
 
-def member_loan_counts(spark: SparkSession, path: str) -> DataFrame:
-    return members.member_loan_counts(_lib(spark, path))
-
-
-def total_fines(spark: SparkSession, path: str) -> DataFrame:
-    return members.total_fines(_lib(spark, path))
-
-
-def members_owing(spark: SparkSession, path: str) -> DataFrame:
-    return members.members_owing(_lib(spark, path))
-
-
-def open_loan_counts(spark: SparkSession, path: str) -> DataFrame:
-    return members.open_loan_counts(_lib(spark, path))
-
-
-def eligible_members(spark: SparkSession, path: str) -> DataFrame:
-    return members.eligible_members(_lib(spark, path))
-
-
-def member_debt(spark: SparkSession, path: str) -> DataFrame:
-    return members.member_debt(_lib(spark, path))
-
-
-def member_accounts(spark: SparkSession, path: str) -> DataFrame:
-    return members.member_accounts(_lib(spark, path))
-
-
-def other_members(spark: SparkSession, path: str) -> DataFrame:
-    return members.other_members(_lib(spark, path))
-
-
-def member_activity(spark: SparkSession, path: str) -> DataFrame:
-    return members.member_activity(_lib(spark, path))
-
-
-def top_borrowers(spark: SparkSession, path: str) -> DataFrame:
-    return members.top_borrowers(_lib(spark, path))
+member_loan_counts = on_snapshot(members.member_loan_counts)
+total_fines = on_snapshot(members.total_fines)
+members_owing = on_snapshot(members.members_owing)
+open_loan_counts = on_snapshot(members.open_loan_counts)
+eligible_members = on_snapshot(members.eligible_members)
+member_debt = on_snapshot(members.member_debt)
+member_accounts = on_snapshot(members.member_accounts)
+other_members = on_snapshot(members.other_members)
+member_activity = on_snapshot(members.member_activity)
+top_borrowers = on_snapshot(members.top_borrowers)
 
 
 # -- circulation ---------------------------------------------------------------
 
-def loans_per_month(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.loans_per_month(_lib(spark, path))
-
-
-def loans_per_employee_month(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.loans_per_employee_month(_lib(spark, path))
-
-
-def category_circulation(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.category_circulation(_lib(spark, path))
-
-
-def author_circulation(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.author_circulation(_lib(spark, path))
-
-
-def title_availability(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.title_availability(_lib(spark, path))
-
-
-def copy_utilisation(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.copy_utilisation(_lib(spark, path))
-
-
-def late_return_rate_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.late_return_rate_by_month(_lib(spark, path))
-
-
-def loan_length_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.loan_length_by_category(_lib(spark, path))
-
-
-def desk_load_by_day(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.desk_load_by_day(_lib(spark, path))
-
-
-def overdue_open_loans(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.overdue_open_loans(_lib(spark, path))
-
-
-def double_lent_copies(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.double_lent_copies(_lib(spark, path))
-
-
-def books_without_copies(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.books_without_copies(_lib(spark, path))
-
-
-def derive_copy_status(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.derive_copy_status(_lib(spark, path))
-
-
-def copy_status_drift(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.copy_status_drift(_lib(spark, path))
-
-
-def fines_per_loan(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.fines_per_loan(_lib(spark, path))
-
-
-def assess_late_fines(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.assess_late_fines(_lib(spark, path))
-
-
-def fine_discrepancies(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.fine_discrepancies(_lib(spark, path))
-
-
-def request_copy_lookup(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.request_copy_lookup(_lib(spark, path))
-
-
-def first_available_copy(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.first_available_copy(_lib(spark, path))
-
-
-def latest_loan(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.latest_loan(_lib(spark, path))
-
-
-def latest_fine(spark: SparkSession, path: str) -> DataFrame:
-    return circulation.latest_fine(_lib(spark, path))
+loans_per_month = on_snapshot(circulation.loans_per_month)
+loans_per_employee_month = on_snapshot(circulation.loans_per_employee_month)
+category_circulation = on_snapshot(circulation.category_circulation)
+author_circulation = on_snapshot(circulation.author_circulation)
+title_availability = on_snapshot(circulation.title_availability)
+copy_utilisation = on_snapshot(circulation.copy_utilisation)
+return_channel_by_month = on_snapshot(circulation.return_channel_by_month)
+late_return_rate_by_month = on_snapshot(circulation.late_return_rate_by_month)
+loan_length_by_category = on_snapshot(circulation.loan_length_by_category)
+desk_load_by_day = on_snapshot(circulation.desk_load_by_day)
+overdue_open_loans = on_snapshot(circulation.overdue_open_loans)
+double_lent_copies = on_snapshot(circulation.double_lent_copies)
+books_without_copies = on_snapshot(circulation.books_without_copies)
+derive_copy_status = on_snapshot(circulation.derive_copy_status)
+copy_status_drift = on_snapshot(circulation.copy_status_drift)
+fines_per_loan = on_snapshot(circulation.fines_per_loan)
+assess_late_fines = on_snapshot(circulation.assess_late_fines)
+fine_discrepancies = on_snapshot(circulation.fine_discrepancies)
+request_copy_lookup = on_snapshot(circulation.request_copy_lookup)
+first_available_copy = on_snapshot(circulation.first_available_copy)
+latest_loan = on_snapshot(circulation.latest_loan)
+latest_fine = on_snapshot(circulation.latest_fine)
+overdue_notices = on_snapshot(notices.overdue_notices)
+member_reservation_queue = on_snapshot(notices.member_reservation_queue)
+infer_missing_returns = on_snapshot(collection.infer_missing_returns)
+daily_loans_out = on_snapshot(collection.daily_loans_out)
+stock_age_profile = on_snapshot(collection.stock_age_profile)
+borrowed_together = on_snapshot(suggestions.borrowed_together)
 
 
 # -- approximate analytics -------------------------------------------------------
 
-def approx_distinct_borrowers_per_title(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_distinct_borrowers_per_title(_lib(spark, path))
-
-
-def approx_distinct_members_per_month(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_distinct_members_per_month(_lib(spark, path))
-
-
-def loan_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.loan_duration_quantiles(_lib(spark, path))
-
-
-def approx_top_titles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_top_titles(_lib(spark, path))
+approx_distinct_borrowers_per_title = on_snapshot(approx.approx_distinct_borrowers_per_title)
+approx_distinct_members_per_month = on_snapshot(approx.approx_distinct_members_per_month)
+loan_duration_quantiles = on_snapshot(approx.loan_duration_quantiles)
+approx_top_titles = on_snapshot(approx.approx_top_titles)
 
 
 # -- data quality ------------------------------------------------------------------
 
-def table_counts(spark: SparkSession, path: str) -> DataFrame:
-    return quality.table_counts(_lib(spark, path))
-
-
-def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_primary_keys(_lib(spark, path))
-
-
-def check_unique(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_unique(_lib(spark, path))
-
-
-def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_foreign_keys(_lib(spark, path))
-
-
-def check_not_null(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_not_null(_lib(spark, path))
-
-
-def check_rules(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_rules(_lib(spark, path))
-
-
-def check_lengths(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_lengths(_lib(spark, path))
-
-
-def duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
-    return quality.duplicate_rows(_lib(spark, path))
+table_counts = on_snapshot(quality.table_counts)
+check_primary_keys = on_snapshot(quality.check_primary_keys)
+check_unique = on_snapshot(quality.check_unique)
+check_foreign_keys = on_snapshot(quality.check_foreign_keys)
+check_not_null = on_snapshot(quality.check_not_null)
+check_rules = on_snapshot(quality.check_rules)
+check_lengths = on_snapshot(quality.check_lengths)
+duplicate_rows = on_snapshot(quality.duplicate_rows)
 
 
 def run_root(spark: SparkSession, job: str, path: str) -> str:
@@ -258,12 +126,6 @@ def run_root(spark: SparkSession, job: str, path: str) -> str:
     return f"{job_root(spark, job, path)}/{hashlib.sha1(files.encode('utf-8')).hexdigest()[:16]}"
 
 
-def return_channel_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """Share of returns handed in at the self-service kiosk, by month."""
-    channels = spark.read.parquet(f"{path.rstrip('/')}/return_channels.parquet")
-    return circulation.return_channel_by_month(_lib(spark, path)["loan_returns"], channels)
-
-
 # -- counter request batches -------------------------------------------------------
 
 def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:
@@ -277,7 +139,7 @@ def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:
     """
     root = run_root(spark, job, path)
     if not store.is_published(spark, root, "outcomes"):
-        result = batch(_lib(spark, path))
+        result = batch(load_tables(spark, path))
         for table, rows in result.appended.items():
             store.publish(rows, root, f"new_{table}")
         for table, rows in result.replaced.items():
@@ -302,19 +164,31 @@ def payment_batch(spark: SparkSession, path: str) -> DataFrame:
     return run_batch(spark, path, "payment_batch", desk.payment_batch)
 
 
+def desk_batch_chain(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the requests that no earlier run has applied, in four batches, and
+    report every member's account afterwards."""
+    root = job_root(spark, "desk_batch_chain", path)
+    lib = chain.standing_tables(load_tables(spark, path), store.current_path(spark, root, "state"))
+    version = store.new_version()
+    if chain.run_batches(lib, f"{root}/state/{version}"):
+        store.mark_published(spark, root, "state", version)
+        lib = chain.standing_tables(lib, f"{root}/state/{version}")
+    return chain.accounts(lib)
+
+
 # -- rebuilt tables, exports and scheduled runs ---------------------------------
 
 def rebuild_copy_status(spark: SparkSession, path: str) -> DataFrame:
     """Publish the copies table with statuses rebuilt from the loans."""
     root = job_root(spark, "rebuild_copy_status", path)
-    store.publish(exports.rebuild_copy_status(_lib(spark, path)), root, "copies")
+    store.publish(exports.rebuild_copy_status(load_tables(spark, path)), root, "copies")
     return store.read_published(spark, root, "copies")
 
 
 def export_loan_facts(spark: SparkSession, path: str) -> DataFrame:
     """Publish one row per loan, partitioned by year and month of loan date."""
     root = job_root(spark, "export_loan_facts", path)
-    facts = (exports.loan_facts(_lib(spark, path))
+    facts = (exports.loan_facts(load_tables(spark, path))
              .withColumn("year", F.year("loan_date")).withColumn("month", F.month("loan_date")))
     store.publish(facts.hint("rebalance", "year", "month"), root, "loan_facts",
                   partition_by=["year", "month"])
@@ -325,7 +199,7 @@ def nightly_reports(spark: SparkSession, path: str) -> DataFrame:
     """Run the ten circulation reports on one snapshot, publish each one,
     and return (report, rows)."""
     root = job_root(spark, "nightly_reports", path)
-    lib = _lib(spark, path)
+    lib = load_tables(spark, path)
     counts = []
     for name, report in reports.REPORTS.items():
         written = store.publish(report(lib), root, name)
@@ -336,7 +210,7 @@ def nightly_reports(spark: SparkSession, path: str) -> DataFrame:
 def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Publish clean tables and quarantined rows; return per-table counts."""
     root = run_root(spark, "ingest_snapshot", path)
-    result = ingest.ingest_snapshot(_lib(spark, path))
+    result = ingest.ingest_snapshot(load_tables(spark, path))
     for table, rows in result.kept.items():
         store.publish(rows, root, f"clean/{table}")
     for table, rows in result.quarantined.items():
@@ -348,7 +222,7 @@ def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def ingest_strict(spark: SparkSession, path: str) -> DataFrame:
     """Publish each table that has no bad row, whole; return per-table verdicts."""
     root = run_root(spark, "ingest_strict", path)
-    result = ingest.ingest_strict(_lib(spark, path))
+    result = ingest.ingest_strict(load_tables(spark, path))
     store.publish(result.summary, root, "summary")
     summary = store.read_published(spark, root, "summary")
     for row in summary.where(F.col("accepted")).select("table_name").collect():
@@ -370,11 +244,15 @@ def stream_late_fines(spark: SparkSession, path: str) -> DataFrame:
     return streams.stream_late_fines(spark, path, job_root(spark, "stream_late_fines", path))
 
 
+def stream_desk_requests(spark: SparkSession, path: str) -> DataFrame:
+    return desk_stream.stream_desk_requests(spark, path, job_root(spark, "stream_desk_requests", path))
+
+
 def desk_requests_replay(spark: SparkSession, path: str) -> DataFrame:
     """Apply every counter request in seq order; publish the final tables."""
     root = run_root(spark, "desk_requests_replay", path)
     if not store.is_published(spark, root, "outcomes"):
-        lib = _lib(spark, path)
+        lib = load_tables(spark, path)
         result = replay.replay_requests(lib, root)
         for table, rows in replay.apply_changes(lib, result.changes).items():
             store.publish(rows, root, table)

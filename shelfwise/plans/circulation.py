@@ -142,12 +142,13 @@ def late_return_rate_by_month(lib: Tables) -> DataFrame:
             .withColumn("late_share", (F.col("late") / F.col("returns")).cast("double")))
 
 
-def return_channel_by_month(returns: DataFrame, channels: DataFrame) -> DataFrame:
+def return_channel_by_month(lib: Tables) -> DataFrame:
     """(month, returns, kiosk, desk, kiosk_share) per calendar month of return.
 
-    ``channels`` says where a return was handed in; returns without a usable
-    channel count in ``returns`` only.
+    ``return_channels`` says where a return was handed in; returns without a
+    usable channel count in ``returns`` only.
     """
+    returns, channels = lib["loan_returns"], lib["return_channels"]
     dated = (returns.where("return_date is not null").groupBy("return_id")
              .agg(F.min("return_date").alias("return_date")))
     named = channels.groupBy("return_id").agg(F.max(F.lower(F.trim("channel"))).alias("channel"))

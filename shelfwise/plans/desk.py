@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import DAILY_RATE, days_between, fee
 from shelfwise.operators.ids import dense_ids, max_key
 from shelfwise.operators.loans import distinct_loans, open_loans, owing_members
-from shelfwise.schema import AVAILABLE, ON_LOAN, SCHEMAS
+from shelfwise.schema import AVAILABLE, ON_LOAN
 
 Tables = Mapping[str, DataFrame]
 
@@ -87,12 +87,12 @@ def payment_batch(lib: Tables) -> BatchResult:
 
 # -- reservations --------------------------------------------------------------
 
-def reservation_batch(lib: Tables) -> BatchResult:
+def reservation_batch(lib: Tables, last_id: int = 0) -> BatchResult:
     """Accept a hold only on an existing copy whose stored status is on loan.
 
     Requests are judged alone against the stored tables, so duplicates and
-    repeated holds are all accepted.  Accepted holds are numbered 1, 2, ...
-    in ``seq`` order.
+    repeated holds are all accepted.  Accepted holds are numbered from
+    ``last_id`` + 1 in ``seq`` order.
     """
     req = requests_of(lib, "reserve").select("seq", "request_date", "member_id", "copy_id")
     copies = lib["copies"].select("copy_id", "status")
@@ -104,7 +104,7 @@ def reservation_batch(lib: Tables) -> BatchResult:
                   (F.col("request_date").isNull() | F.col("member_id").isNull(), "missing_value"),
                   (F.col("_member").isNull(), "unknown_reference"),
               )))
-    accepted = dense_ids(judged.where(F.col("reason").isNull()), "seq", "reservation_id")
+    accepted = dense_ids(judged.where(F.col("reason").isNull()), "seq", "reservation_id", last_id)
     outcomes = (judged.join(accepted.select("seq", "reservation_id"), "seq", "left")
                 .select("seq", F.col("reason").isNull().alias("accepted"), "reason",
                         "reservation_id"))
@@ -123,14 +123,18 @@ def return_batch(lib: Tables, daily_rate: Decimal = DAILY_RATE) -> BatchResult:
     decided per loan with one ranking: no request depends on another loan's.
     """
     req = requests_of(lib, "return").select("seq", "request_date", "loan_id")
-    loans = distinct_loans(lib["loans"], "due_date", "copy_id").withColumn("_known", F.lit(True))
-    returned = _flag(lib["loan_returns"], "loan_id", "_returned")
+    named = req.select("loan_id").distinct()
+    loans = (distinct_loans(lib["loans"].join(named, "loan_id", "left_semi"), "due_date", "copy_id")
+             .withColumn("_known", F.lit(True)))
+    returned = _flag(lib["loan_returns"].join(named, "loan_id", "left_semi"), "loan_id", "_returned")
     judged = req.join(returned, "loan_id", "left").join(loans, "loan_id", "left")
     missing = F.col("loan_id").isNull() | F.col("request_date").isNull()
     valid = F.coalesce(~missing & F.col("_returned").isNull() & F.col("_known").isNotNull(),
                        F.lit(False))
     # Valid requests of a loan sort first, by seq: only the first can succeed.
-    per_loan = Window.partitionBy("loan_id").orderBy(F.desc("_valid"), "seq")
+    # Requests without a loan stand alone, so that they do not gather in one task.
+    alone = F.when(F.col("loan_id").isNull(), F.col("seq"))
+    per_loan = Window.partitionBy("loan_id", alone).orderBy(F.desc("_valid"), "seq")
     judged = (judged.withColumn("_valid", valid)
               .withColumn("_rank", F.row_number().over(per_loan))
               .withColumn("reason", _reason(
@@ -270,7 +274,8 @@ def checkout_batch(lib: Tables, max_open: int = MAX_OPEN, checkpoint: bool = Tru
                    .agg(F.collect_list("seq").alias("_acc_seqs")))
     judged = (feats.join(taker, "copy_id", "left").join(member_seqs, "member_id", "left")
               .join(numbered.select("seq", "loan_id"), "seq", "left"))
-    before = F.coalesce(F.size(F.filter("_acc_seqs", lambda s: s < F.col("seq"))), F.lit(0))
+    earlier = F.filter(F.coalesce("_acc_seqs", F.array().cast("array<bigint>")), lambda s: s < F.col("seq"))
+    before = F.size(earlier)
     reason = _reason(
         (F.col("_status_bad") | (F.col("_taker") < F.col("seq")), "copy_unavailable"),
         (F.col("_open0") + before >= max_open, "loan_limit"),

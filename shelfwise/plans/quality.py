@@ -77,7 +77,8 @@ def foreign_key_violations(lib: Tables, fk) -> DataFrame:
 
 
 def check_foreign_keys(lib: Tables) -> DataFrame:
-    return union_all([foreign_key_violations(lib, fk) for fk in FOREIGN_KEYS])
+    return union_all([foreign_key_violations(lib, fk) for fk in FOREIGN_KEYS
+                      if fk.table in MODEL_TABLES])
 
 
 def not_null_violations(lib: Tables, table: str) -> DataFrame:
@@ -108,7 +109,7 @@ def check_rules(lib: Tables) -> DataFrame:
 
 def trimmed_length(column: str):
     """Length in characters once trailing U+0020 spaces are removed."""
-    return F.char_length(F.regexp_replace(F.col(column), r" +\z", ""))
+    return F.char_length(F.rtrim(F.col(column)))
 
 
 def length_violations(lib: Tables, table: str) -> DataFrame:

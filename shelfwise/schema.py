@@ -56,6 +56,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("copy_id", LONG), ("employee_id", LONG), ("due_date", DATE), ("loan_id", LONG),
         ("fine_id", LONG),
     ),
+    "copy_acquisitions": _struct(("copy_id", LONG), ("acquired_on", DATE)),
+    "return_channels": _struct(("return_id", LONG), ("channel", STR)),
+    # Made by the reservation batch, not part of an export.
+    "reservations": _struct(
+        ("reservation_id", LONG), ("reservation_date", DATE), ("member_id", LONG), ("copy_id", LONG),
+    ),
 }
 
 # The eleven tables of the model proper; desk_requests is an input queue.
@@ -79,6 +85,7 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "loan_returns": ("return_id",),
     "fines": ("fine_id",),
     "desk_requests": ("seq",),
+    "reservations": ("reservation_id",),
 }
 
 
@@ -103,6 +110,8 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("loans.employee_id", "loans", "employee_id", "employees", "employee_id"),
     ForeignKey("loan_returns.loan_id", "loan_returns", "loan_id", "loans", "loan_id"),
     ForeignKey("fines.return_id", "fines", "return_id", "loan_returns", "return_id"),
+    ForeignKey("reservations.member_id", "reservations", "member_id", "members", "member_id"),
+    ForeignKey("reservations.copy_id", "reservations", "copy_id", "copies", "copy_id"),
 )
 
 # Unique rules besides the primary keys: (rule name, table, column).

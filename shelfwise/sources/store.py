@@ -83,10 +83,15 @@ def publish(df: DataFrame, root: str, table: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base}/{version}")
-    touch(spark, f"{base}/{MARKER}{version}")
+    mark_published(spark, root, table, version)
     return f"{base}/{version}"
 
 
+def mark_published(spark: SparkSession, root: str, table: str, version: str) -> None:
+    """Let readers see a version that is fully written."""
+    touch(spark, f"{root.rstrip('/')}/{table}/{MARKER}{version}")
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     path = current_path(spark, root, table)
     if path is None:

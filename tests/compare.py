@@ -14,12 +14,16 @@ from shelfwise.schema import ALL_TABLES
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ALL_TABLES:
+    for t in (*ALL_TABLES, "copy_acquisitions", "return_channels"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
     return con
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
