@@ -21,6 +21,7 @@ from shelfwise.plans import (
     approx, chain, circulation, collection, desk, exports, ingest, members, notices, quality,
     replay, reports, suggestions,
 )
+from shelfwise.schema import MODEL_TABLES
 from shelfwise.session import job_root
 from shelfwise.sources import store
 from shelfwise.sources.tables import load_tables
@@ -208,25 +209,30 @@ def nightly_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Publish clean tables and quarantined rows; return per-table counts."""
+    """Publish clean tables and quarantined rows; return per-table counts.
+
+    Each table is checked once; its clean rows, quarantined rows and counts
+    are read from the checked table.
+    """
     root = run_root(spark, "ingest_snapshot", path)
-    result = ingest.ingest_snapshot(load_tables(spark, path))
-    for table, rows in result.kept.items():
-        store.publish(rows, root, f"clean/{table}")
-    for table, rows in result.quarantined.items():
-        store.publish(rows, root, f"quarantine/{table}")
-    store.publish(result.summary, root, "summary")
+    lib, checked = load_tables(spark, path), {}
+    for table in MODEL_TABLES:
+        rows = spark.read.parquet(store.publish(ingest.checked_rows(lib, table), root, f"checked/{table}"))
+        store.publish(ingest.kept_rows(rows), root, f"clean/{table}")
+        store.publish(ingest.quarantined_rows(rows, table), root, f"quarantine/{table}")
+        checked[table] = rows
+    store.publish(ingest.ingest_summary(checked), root, "summary")
     return store.read_published(spark, root, "summary")
 
 
 def ingest_strict(spark: SparkSession, path: str) -> DataFrame:
     """Publish each table that has no bad row, whole; return per-table verdicts."""
     root = run_root(spark, "ingest_strict", path)
-    result = ingest.ingest_strict(load_tables(spark, path))
-    store.publish(result.summary, root, "summary")
+    lib = load_tables(spark, path)
+    store.publish(ingest.strict_summary(lib), root, "summary")
     summary = store.read_published(spark, root, "summary")
-    for row in summary.where(F.col("accepted")).select("table_name").collect():
-        store.publish(result.kept[row["table_name"]], root, f"loaded/{row['table_name']}")
+    for row in summary.where("accepted").select("table_name").collect():
+        store.publish(lib[row["table_name"]], root, f"loaded/{row['table_name']}")
     return summary
 
 
@@ -237,7 +243,11 @@ def stream_loans_per_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_copy_status(spark: SparkSession, path: str) -> DataFrame:
-    return streams.stream_copy_status(spark, path, job_root(spark, "stream_copy_status", path))
+    """Follow the loan and return feeds and publish the copies table they lead to."""
+    root = job_root(spark, "stream_copy_status", path)
+    status = streams.stream_copy_status(spark, path, root)
+    store.publish(streams.current_copies(spark, load_tables(spark, path)["copies"], root), root, "copies")
+    return status
 
 
 def stream_late_fines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ insert into a constrained database would be: a table with any bad row is not
 loaded.
 
 Both tag every row with the names of the constraints it breaks, in one pass
-per table plus one join per key count and per reference; a reference
+per table plus one join per reference; a reference
 resolves when the parent table as read holds the key, so a quarantined
 parent does not cascade.
 """
@@ -15,10 +15,9 @@ parent does not cascade.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans.quality import trimmed_length
@@ -28,7 +27,7 @@ from shelfwise.schema import (
 )
 
 Tables = Mapping[str, DataFrame]
-BROKEN = "broken"
+BROKEN, DELIVERED = "broken", "delivered"
 
 
 def _names(tagged: list[tuple[Column, str]]) -> Column:
@@ -47,8 +46,9 @@ def tag_violations(lib: Tables, table: str, rows: DataFrame, strict: bool) -> Da
     pk = list(PRIMARY_KEYS[table])
     tags: list[tuple[Column, str]] = []
     key_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in pk])
-    counts = (rows.where(~key_null).groupBy(*pk).agg(F.count(F.lit(1)).alias("_holders")))
-    tagged = rows.join(counts, pk, "left")
+    # Rows without a key are dealt out by content, so that they do not gather in one task.
+    holders = Window.partitionBy(*pk, F.when(key_null, F.xxhash64(*rows.columns)))
+    tagged = rows.withColumn("_holders", F.count(F.lit(1)).over(holders))
     tags.append((key_null | (F.col("_holders") > 1), f"{table}.primary_key"))
     tags += [(F.col(c).isNull(), f"{table}.{c}.not_null") for c in required_columns(table)]
     tags += [(~F.expr(pred), rule) for rule, t, pred in ROW_RULES if t == table]
@@ -76,46 +76,41 @@ def tag_violations(lib: Tables, table: str, rows: DataFrame, strict: bool) -> Da
     return tagged.withColumn(BROKEN, _names(tags)).select(*rows.columns, BROKEN)
 
 
-@dataclass
-class IngestResult:
-    """Per-table summary, the rows to load and the rows set aside."""
-    summary: DataFrame
-    kept: dict[str, DataFrame]
-    quarantined: dict[str, DataFrame]
-
-
-def ingest_snapshot(lib: Tables, tables: tuple[str, ...] = MODEL_TABLES) -> IngestResult:
-    """Collapse repeated rows, quarantine rows that break a constraint and
-    keep the rest: (table_name, rows_read, repeats, quarantined, kept)."""
-    summaries, kept, bad = [], {}, {}
-    for t in tables:
-        raw = lib[t]
-        tagged = tag_violations(lib, t, raw.distinct(), strict=False)
-        kept[t] = tagged.where(F.size(BROKEN) == 0).drop(BROKEN)
-        bad[t] = tagged.where(F.size(BROKEN) > 0).select(F.lit(t).alias("table_name"), "*")
-        rows_read = raw.select(F.count(F.lit(1))).scalar()
-        summaries.append(
-            tagged.agg(F.count(F.lit(1)).alias("_distinct"),
-                       F.count(F.when(F.size(BROKEN) > 0, True)).alias("quarantined"))
-            .select(F.lit(t).alias("table_name"), rows_read.alias("rows_read"),
-                    (rows_read - F.col("_distinct")).alias("repeats"), "quarantined",
-                    (F.col("_distinct") - F.col("quarantined")).alias("kept")))
-    return IngestResult(reduce(DataFrame.unionByName, summaries), kept, bad)
-
-
-def ingest_strict(lib: Tables, tables: tuple[str, ...] = MODEL_TABLES) -> IngestResult:
-    """All-or-nothing load per table: (table_name, bad_rows, accepted).
-
-    Rows are judged as delivered, repeats included; ``kept`` holds only the
-    tables with no bad row.
-    """
-    summaries, kept, bad = [], {}, {}
-    for t in tables:
-        tagged = tag_violations(lib, t, lib[t], strict=True)
-        summaries.append(
-            tagged.agg(F.count(F.when(F.size(BROKEN) > 0, True)).alias("bad_rows"))
-            .select(F.lit(t).alias("table_name"), "bad_rows",
-                    (F.col("bad_rows") == 0).alias("accepted")))
-        kept[t] = lib[t]
-        bad[t] = tagged.where(F.size(BROKEN) > 0).select(F.lit(t).alias("table_name"), "*")
-    return IngestResult(reduce(DataFrame.unionByName, summaries), kept, bad)
+def checked_rows(lib: Tables, table: str) -> DataFrame:
+    """The different rows of a table, each with how often it was delivered
+    (``delivered``) and the constraints it breaks (``broken``)."""
+    rows = lib[table]
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(DELIVERED))
+    return tag_violations(lib, table, rows, strict=False)
+
+
+def kept_rows(checked: DataFrame) -> DataFrame:
+    """Rows that break nothing, with the table's own columns."""
+    return checked.where(F.size(BROKEN) == 0).drop(BROKEN, DELIVERED)
+
+
+def quarantined_rows(checked: DataFrame, table: str) -> DataFrame:
+    """Rows that break a constraint, with the table's name and the constraints."""
+    return checked.where(F.size(BROKEN) > 0).select(F.lit(table).alias("table_name"), "*").drop(DELIVERED)
+
+
+def ingest_summary(checked: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_read, repeats, quarantined, kept) of checked tables."""
+    def total(values: Column) -> Column:
+        return F.coalesce(F.sum(values), F.lit(0)).cast("bigint")
+
+    return reduce(DataFrame.unionByName, [
+        rows.agg(total(F.col(DELIVERED)).alias("rows_read"), total(F.col(DELIVERED) - 1).alias("repeats"),
+                 F.count(F.when(F.size(BROKEN) > 0, True)).alias("quarantined"),
+                 F.count(F.when(F.size(BROKEN) == 0, True)).alias("kept"))
+        .select(F.lit(table).alias("table_name"), "*") for table, rows in checked.items()])
+
+
+def strict_summary(lib: Tables, tables: tuple[str, ...] = MODEL_TABLES) -> DataFrame:
+    """(table_name, bad_rows, accepted): a table is accepted only if none of its
+    rows, judged as delivered with repeats included, breaks a constraint."""
+    return reduce(DataFrame.unionByName, [
+        tag_violations(lib, t, lib[t], strict=True)
+        .agg(F.count(F.when(F.size(BROKEN) > 0, True)).alias("bad_rows"))
+        .select(F.lit(t).alias("table_name"), "bad_rows", (F.col("bad_rows") == 0).alias("accepted"))
+        for t in tables])

@@ -53,9 +53,11 @@ def stream_loans_per_month(spark: SparkSession, source: str, out: str,
               .agg(F.count(F.lit(1)).alias("loans")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prev = _latest_or(spark, out, "monthly", MONTHLY_SCHEMA)
         merged = prev.join(batch.select("month"), "month", "left_anti").unionByName(batch)
         publish_batch(merged.coalesce(1), out, "monthly", batch_id)
+        batch.unpersist()
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
     return _latest_or(spark, out, "monthly", MONTHLY_SCHEMA)
@@ -87,6 +89,8 @@ def stream_copy_status(spark: SparkSession, source: str, out: str,
                      F.max("is_return").alias("has_return")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Used several times below; without this its state would be computed again each time.
+        batch = batch.persist()
         prev = _latest_or(spark, out, "open_loans", OPEN_SCHEMA)
         now_open = batch.where(F.col("has_loan") & ~F.col("has_return")).select("loan_id", "copy_id")
         open_loans = (prev.join(batch.select("loan_id"), "loan_id", "left_anti")
@@ -101,6 +105,7 @@ def stream_copy_status(spark: SparkSession, source: str, out: str,
                           .alias("status"),
                           F.lit(batch_id).cast("bigint").alias("batch_id")))
         publish_batch(status, out, "status_changes", batch_id)
+        batch.unpersist()
 
     run_to_end(per_loan.writeStream.outputMode("update").foreachBatch(apply), f"{out}/_checkpoint")
     return current_copy_status(spark, out)
@@ -149,11 +154,14 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
     first_fine = _max_fine_id(spark, source)
 
     def assess(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         waiting = _latest_or(spark, out, "pending", PENDING_SCHEMA, batch_id)
         arrived = (batch.where(F.col("kind") == "return")
                    .select("return_id", "return_date", "loan_id"))
         candidates = waiting.unionByName(arrived).dropDuplicates(["return_id"])
+        # Only the loans that a return waits for are looked up.
         lookup = (read_table(spark, source, "loans").select("loan_id", "due_date")
+                  .join(candidates.select("loan_id").distinct(), "loan_id", "left_semi")
                   .dropDuplicates(["loan_id"]))
         matched = candidates.join(lookup, "loan_id")
         counter = _latest_or(spark, out, "fine_counter", COUNTER_SCHEMA, batch_id).first()
@@ -171,6 +179,7 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
         # Last: returns leave the waiting list only when their fines are published.
         publish_batch(candidates.join(lookup.select("loan_id"), "loan_id", "left_anti"),
                       out, "pending", batch_id)
+        batch.unpersist()
 
     run_to_end(events.writeStream.outputMode("append").foreachBatch(assess), f"{out}/_checkpoint")
     raised = read_all_batches(spark, out, "fines")
