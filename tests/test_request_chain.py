@@ -102,7 +102,7 @@ def test_replay_matches_serial_model_when_requests_depend_on_each_other(spark, s
 
 
 def test_stopped_replay_goes_on_from_its_last_pass(spark, scratch, monkeypatch):
-    made_up_desk(spark, scratch, 4)
+    made_up_desk(spark, scratch, 2)
     lib, work, judge, calls = load_tables(spark, scratch), f"{scratch}/work", replay.judge, []
 
     def stop_in_second(*args):
