@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import stored
+from shelfwise.llm.tables import row_place, stored
 
 BLOCK_BYTES = 8192
 # Names are numbered within this many buckets of keys, each a task's worth.
@@ -80,7 +80,7 @@ def find_copies(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_
     """
     rows = docs.select(F.struct(*[F.col(c) for c in carry]).alias("row"),
                        F.struct(F.col(id_col).alias("id"),
-                                F.monotonically_increasing_id().alias("place")).alias("who"),
+                                row_place(docs).alias("place")).alias("who"),
                        block_digests(F.col(text_col), block_bytes).alias("blocks"))
     lists = stored(rows.groupBy("blocks").agg(F.count(F.lit(1)).alias("n"), F.max("who").alias("keep"))
                    .withColumn("id", F.col("keep.place")), "copies")

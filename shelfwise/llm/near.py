@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import texts
 from shelfwise.llm.graph import components
-from shelfwise.llm.tables import stored
+from shelfwise.llm.tables import row_place, stored
 
 SHINGLE_WORDS = 5
 SIMILAR = 80
@@ -253,7 +253,7 @@ def find_near_copies(docs: DataFrame, carry: list[str], words: int = SHINGLE_WOR
     nothing.  Where all ids of a group are null, so is ``component_id``, and
     one row stays.  ``docs`` must be read from stored tables.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
+    rows = docs.select(row_place(docs).alias("place"), "doc_id", "text")
     signed = stored(_signed(rows, words), "signed")
     # The row to keep: the smallest id, rows without one last.
     best = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "place")
@@ -271,5 +271,5 @@ def find_near_copies(docs: DataFrame, carry: list[str], words: int = SHINGLE_WOR
             "n_shingles",
             F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("component_id"),
             F.coalesce(F.col("keep.place") == F.col("place"), F.lit(True)).alias("kept")).alias("near"))
-    carried = docs.select(F.struct(*carry).alias("row"), F.monotonically_increasing_id().alias("place"))
+    carried = docs.select(F.struct(*carry).alias("row"), row_place(docs).alias("place"))
     return carried.join(decided, "place").select("row", "near")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import texts
-from shelfwise.llm.tables import stored
+from shelfwise.llm.tables import row_place, stored
 
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = 16
@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], passage: int = PASSAGE_WOR
     other; a row without an id counts as later than all others.  ``docs`` must
     be read from stored tables.
     """
-    rows = docs.select(F.struct(*carry).alias("row"), F.monotonically_increasing_id().alias("place"),
+    rows = docs.select(F.struct(*carry).alias("row"), row_place(docs).alias("place"),
                        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "text")
     found = repeated_edges(rows, passage, anchor)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_dir
 
@@ -22,5 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_place(docs: DataFrame) -> Column:
+    """A number of its own for each row of ``docs``, the same at every read.
+
+    It follows from how Spark cuts the stored files into tasks.  By default that
+    depends on the cores the cluster has at the time, so rows would change their
+    numbers when executors come or go.  The session keeps the present cut.
+    """
+    spark, least_tasks = docs.sparkSession, "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(least_tasks, None):
+        spark.conf.set(least_tasks, spark.sparkContext.defaultParallelism)
+    return F.monotonically_increasing_id()
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")

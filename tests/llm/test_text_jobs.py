@@ -291,6 +291,26 @@ def test_empty_tables(spark, docs):
     assert records.with_starts(records.index_records(spark, folder)).count() == 0
 
 
+@pytest.mark.parametrize("find", [
+    lambda docs: exact.find_copies(docs, ["doc_id"]).select("row.doc_id", "copies.keep_id", "copies.kept"),
+    lambda docs: near.find_near_copies(docs, ["doc_id"]).select("row.doc_id", "near.component_id", "near.kept"),
+    lambda docs: passages.remove_repeats(docs, ["doc_id"]).select("row.doc_id", "n_removed", "text")])
+def test_results_hold_when_the_cluster_changes_between_two_reads(spark, unique_docs, find):
+    """Spark cuts files into tasks by the number of cores it has at the time."""
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    spread = stored(unique_docs.repartition(3), "documents")
+    try:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.set(cores, 1)
+        expected = sorted(map(tuple, find(spread).collect()))
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        found = find(spread)
+        spark.conf.set(cores, 50)
+        assert sorted(map(tuple, found.collect())) == expected
+    finally:
+        spark.conf.unset(cores)
+
+
 def test_digest_of_exact_copies(spark, small):
     row = queries.exact_copies(spark, small).where("doc_id = 0").first()
     text = spark.read.parquet(f"{small}/documents.parquet").where("doc_id = 0").first().text
