@@ -129,24 +129,25 @@ def run_root(spark: SparkSession, job: str, path: str) -> str:
 
 # -- counter request batches -------------------------------------------------------
 
-def run_batch(spark: SparkSession, path: str, job: str, batch) -> DataFrame:
+def run_batch(spark: SparkSession, path: str, job: str, batch, answer: str = "outcomes") -> DataFrame:
     """Run ``batch`` on the snapshot once and publish what it changes.
 
     New rows are published as ``new_<table>`` and whole new tables under
-    their own name; the outcomes are published last and mark the batch as
-    done, so a rerun after a stop recomputes the same numbering and a rerun
-    after completion returns the published outcomes without applying the
-    batch again.
+    their own name; the outcomes are published last, as table ``answer``, and
+    mark the batch as done, so a rerun after a stop recomputes the same
+    numbering and a rerun after completion returns the published outcomes
+    without applying the batch again.
     """
     root = run_root(spark, job, path)
-    if not store.is_published(spark, root, "outcomes"):
+    if not store.is_published(spark, root, answer):
         result = batch(load_tables(spark, path))
         for table, rows in result.appended.items():
             store.publish(rows, root, f"new_{table}")
         for table, rows in result.replaced.items():
-            store.publish(rows, root, table)
-        store.publish(result.outcomes, root, "outcomes")
-    return store.read_published(spark, root, "outcomes")
+            if table != answer:
+                store.publish(rows, root, table)
+        store.publish(result.outcomes, root, answer)
+    return store.read_published(spark, root, answer)
 
 
 def checkout_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +163,8 @@ def return_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payment_batch(spark: SparkSession, path: str) -> DataFrame:
-    return run_batch(spark, path, "payment_batch", desk.payment_batch)
+    """The outcome of payments is the fines table itself."""
+    return run_batch(spark, path, "payment_batch", desk.payment_batch, answer="fines")
 
 
 def desk_batch_chain(spark: SparkSession, path: str) -> DataFrame:

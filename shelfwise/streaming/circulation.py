@@ -2,11 +2,11 @@
 
 Each stream reads its tables as append-only feeds in any order and any
 micro-batch sizes.  Repeated rows are dropped by Spark's streaming
-de-duplication, whose state is partitioned by key and kept in the query's
-checkpoint, so no event is lost or counted twice across restarts.  The
-small derived tables (monthly counts, the set of open loans, returns still
-waiting for their loan) are published once per micro-batch; facts derived
-from the stream (status changes, fines) are appended per batch.
+de-duplication, and returns meet their loans in a stream-stream join.  The
+state of both is partitioned by key and kept in the query's checkpoint, so no
+event is lost or counted twice across restarts.  The monthly counts are
+published anew in every micro-batch; what follows from single events (changes
+of a copy's open loans, fines) is appended per batch.
 """
 
 from __future__ import annotations
@@ -65,59 +65,45 @@ def stream_loans_per_month(spark: SparkSession, source: str, out: str,
 
 # -- copy status -------------------------------------------------------------------
 
-OPEN_SCHEMA = "loan_id bigint, copy_id bigint"
+def _loans_and_returned(spark: SparkSession, source: str, max_files: int | None, loan_columns: list[str],
+                        return_columns: list[str], return_key: str) -> tuple[DataFrame, DataFrame]:
+    """The loan feed, and every return with its loan, as soon as both are there."""
+    loans = (stream_table(spark, source, "loans", max_files)
+             .select("loan_id", *loan_columns).dropDuplicates(["loan_id"]))
+    returns = (stream_table(spark, source, "loan_returns", max_files)
+               .select("loan_id", *return_columns).dropDuplicates([return_key]))
+    return loans, loans.join(returns, "loan_id")
 
 
 def stream_copy_status(spark: SparkSession, source: str, out: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each lent copy's status current from the loan and return feeds.
 
-    Per loan the stream keeps whether its loan row and any return row have
-    arrived (a return may come first).  Each batch updates the set of open
-    loans with the loans it touched and appends the new status of every copy
-    those loans name.  The result is the latest status of every copy named
-    by a loan.
+    A loan adds one to its copy's open loans; a loan and its return, once both
+    have arrived, take one off again.  Spark keeps loans and returns by loan in
+    the stream's state, and each batch appends no more than the change of every
+    copy it touched.  The result is the status of every copy named by a loan.
     """
-    loans = (stream_table(spark, source, "loans", max_files_per_trigger)
-             .select("loan_id", "copy_id", F.lit(True).alias("is_loan"),
-                     F.lit(False).alias("is_return")))
-    returns = (stream_table(spark, source, "loan_returns", max_files_per_trigger)
-               .select("loan_id", F.lit(None).cast("bigint").alias("copy_id"),
-                       F.lit(False).alias("is_loan"), F.lit(True).alias("is_return")))
-    per_loan = (loans.unionByName(returns).groupBy("loan_id")
-                .agg(F.max("copy_id").alias("copy_id"), F.max("is_loan").alias("has_loan"),
-                     F.max("is_return").alias("has_return")))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Used several times below; without this its state would be computed again each time.
-        batch = batch.persist()
-        prev = _latest_or(spark, out, "open_loans", OPEN_SCHEMA)
-        now_open = batch.where(F.col("has_loan") & ~F.col("has_return")).select("loan_id", "copy_id")
-        open_loans = (prev.join(batch.select("loan_id"), "loan_id", "left_anti")
-                      .unionByName(now_open))
-        publish_batch(open_loans, out, "open_loans", batch_id)
-        opened = store.read_published(spark, out, "open_loans")
-        touched = batch.where(F.col("copy_id").isNotNull()).select("copy_id").distinct()
-        busy = opened.select("copy_id").distinct().withColumn("_busy", F.lit(True))
-        status = (touched.join(busy, "copy_id", "left")
-                  .select("copy_id",
-                          F.when(F.col("_busy"), F.lit(ON_LOAN)).otherwise(F.lit(AVAILABLE))
-                          .alias("status"),
-                          F.lit(batch_id).cast("bigint").alias("batch_id")))
-        publish_batch(status, out, "status_changes", batch_id)
-        batch.unpersist()
+    loans, returned = _loans_and_returned(spark, source, max_files_per_trigger, ["copy_id"], [], "loan_id")
+    changes = (loans.select("copy_id", F.lit(1).alias("change"))
+               .unionByName(returned.select("copy_id", F.lit(-1).alias("change"))))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        per_copy = (batch.where(F.col("copy_id").isNotNull())
+                    .groupBy("copy_id").agg(F.sum("change").alias("change")))
+        publish_batch(per_copy, out, "open_loan_changes", batch_id)
 
-    run_to_end(per_loan.writeStream.outputMode("update").foreachBatch(apply), f"{out}/_checkpoint")
+    run_to_end(changes.writeStream.outputMode("append").foreachBatch(append), f"{out}/_checkpoint")
     return current_copy_status(spark, out)
 
 
 def current_copy_status(spark: SparkSession, out: str) -> DataFrame:
-    """(copy_id, status): the newest status of each copy the stream touched."""
-    changes = read_all_batches(spark, out, "status_changes")
+    """(copy_id, status) of each copy the stream touched: on loan while it has open loans."""
+    changes = read_all_batches(spark, out, "open_loan_changes")
     if changes is None:
         return spark.createDataFrame([], "copy_id bigint, status string")
-    return (changes.groupBy("copy_id")
-            .agg(F.max_by("status", "batch_id").alias("status")))
+    return changes.groupBy("copy_id").agg(
+        F.when(F.sum("change") > 0, F.lit(ON_LOAN)).otherwise(F.lit(AVAILABLE)).alias("status"))
 
 
 def current_copies(spark: SparkSession, copies: DataFrame, out: str) -> DataFrame:
@@ -130,7 +116,6 @@ def current_copies(spark: SparkSession, copies: DataFrame, out: str) -> DataFram
 
 # -- late fines ---------------------------------------------------------------------
 
-PENDING_SCHEMA = "return_id bigint, return_date date, loan_id bigint"
 COUNTER_SCHEMA = "last_fine_id bigint"
 
 
@@ -139,49 +124,32 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise an unpaid fine for every late return as returns stream in.
 
-    Loans are the lookup, read afresh in every batch because they grow too;
-    new loans also wake the stream, so a return waiting for its loan is
-    retried as soon as the loan arrives.  Each return_id is fined at most
-    once.  Fine ids continue after the greatest stored fine_id.
+    Loans and returns meet in the stream's state, whichever comes first, so a
+    return that is ahead of its loan is fined once the loan arrives.  Each
+    return_id is fined at most once.  Fine ids continue after the greatest
+    stored fine_id.
     """
-    returns = (stream_table(spark, source, "loan_returns", max_files_per_trigger)
-               .select("return_id", "return_date", "loan_id", F.lit("return").alias("kind")))
-    loans = (stream_table(spark, source, "loans", max_files_per_trigger)
-             .select(F.lit(None).cast("bigint").alias("return_id"),
-                     F.lit(None).cast("date").alias("return_date"), "loan_id",
-                     F.lit("loan").alias("kind")))
-    events = returns.unionByName(loans).dropDuplicates(["kind", "return_id", "loan_id"])
+    _, returned = _loans_and_returned(spark, source, max_files_per_trigger, ["due_date"],
+                                      ["return_id", "return_date"], "return_id")
+    late = returned.where(F.col("return_date") > F.col("due_date"))
     first_fine = _max_fine_id(spark, source)
 
-    def assess(batch: DataFrame, batch_id: int) -> None:
+    def fine(batch: DataFrame, batch_id: int) -> None:
+        # Numbering reads the batch more than once.
         batch = batch.persist()
-        waiting = _latest_or(spark, out, "pending", PENDING_SCHEMA, batch_id)
-        arrived = (batch.where(F.col("kind") == "return")
-                   .select("return_id", "return_date", "loan_id"))
-        candidates = waiting.unionByName(arrived).dropDuplicates(["return_id"])
-        # Only the loans that a return waits for are looked up.
-        lookup = (read_table(spark, source, "loans").select("loan_id", "due_date")
-                  .join(candidates.select("loan_id").distinct(), "loan_id", "left_semi")
-                  .dropDuplicates(["loan_id"]))
-        matched = candidates.join(lookup, "loan_id")
         counter = _latest_or(spark, out, "fine_counter", COUNTER_SCHEMA, batch_id).first()
         start = counter["last_fine_id"] if counter else first_fine
-        late = matched.where(F.col("return_date") > F.col("due_date"))
         days = days_between("return_date", "due_date")
-        fines = dense_ids(late, "return_id", "fine_id", start).select(
+        fines = dense_ids(batch, "return_id", "fine_id", start).select(
             "fine_id", "return_id", "loan_id", days.alias("days_late"),
             fee(days, daily_rate).alias("amount"), F.lit(False).alias("paid"))
         publish_batch(fines, out, "fines", batch_id)
-        written = store.read_published(spark, out, "fines")
-        last = written.agg(F.max("fine_id")).first()[0]
+        last = store.read_published(spark, out, "fines").agg(F.max("fine_id")).first()[0]
         publish_batch(spark.createDataFrame([(last if last is not None else start,)],
                                             COUNTER_SCHEMA), out, "fine_counter", batch_id)
-        # Last: returns leave the waiting list only when their fines are published.
-        publish_batch(candidates.join(lookup.select("loan_id"), "loan_id", "left_anti"),
-                      out, "pending", batch_id)
         batch.unpersist()
 
-    run_to_end(events.writeStream.outputMode("append").foreachBatch(assess), f"{out}/_checkpoint")
+    run_to_end(late.writeStream.outputMode("append").foreachBatch(fine), f"{out}/_checkpoint")
     raised = read_all_batches(spark, out, "fines")
     if raised is None:
         return spark.createDataFrame([], "return_id bigint, loan_id bigint, days_late int, "

@@ -52,7 +52,7 @@ def test_stream_late_fines_equals_batch(spark, small, scratch):
     assert got == want
 
 
-@pytest.mark.parametrize("table", ["fines", "fine_counter", "pending"])
+@pytest.mark.parametrize("table", ["fines", "fine_counter"])
 def test_late_fines_survive_a_stop_after_each_published_table(spark, small, scratch, monkeypatch, table):
     split_snapshot(small, scratch)
     publish, stops = streams.publish_batch, []
