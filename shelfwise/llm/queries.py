@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact, near, packing, passages, personal, quality, records
+from shelfwise.llm import bpe, exact, middle, near, packing, passages, personal, quality, records
 from shelfwise.llm.tables import documents, stored, work_path
 
 
@@ -87,3 +87,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their runs of four words."""
     return near.find_near_copies(documents(spark, folder), ["doc_id"], words=4).select(
         "row.doc_id", "near.n_shingles", "near.component_id", "near.kept")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the example and of
+    the text restored from it."""
+    examples = middle.rearrange(documents(spark, folder), ["doc_id"])
+    restored = middle.restore(F.col("output"), F.col("form"))
+    return examples.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars",
+                           F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                           F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
