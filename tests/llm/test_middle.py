@@ -29,8 +29,8 @@ def test_every_container_selects_by_rank(kind, form):
     if kind != "none":
         assert isinstance(offsets.containers[1], form)
     expected = np.flatnonzero(members)
-    for rank in {0, 1, len(expected) // 2, len(expected) - 1, *rng.integers(0, size, 200).tolist()}:
-        assert offsets.select(rank) == (expected[rank] if 0 <= rank < len(expected) else size)
+    for rank in {0, 1, len(expected) // 2, max(0, len(expected) - 1), *rng.integers(0, size, 200).tolist()}:
+        assert offsets.select(rank) == (expected[rank] if rank < len(expected) else size)
 
 
 def test_examples_match_plain_slices(spark):
