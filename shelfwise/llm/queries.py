@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact, middle, near, packing, passages, personal, quality, records
+from shelfwise.llm import bpe, exact, middle, near, neighbours, packing, passages, personal, quality, records
 from shelfwise.llm.tables import documents, stored, work_path
 
 
@@ -97,3 +97,12 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
     return examples.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars",
                            F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                            F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    index = neighbours.build_index(vectors, k=10)
+    if index is None:
+        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    return neighbours.nearest(index, vectors.where("vec_id % 100 = 0"), k=10)
