@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ Span = tuple[str, int, int]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Numbers are read from their first digit and never in part, so long ones take linear time.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
@@ -38,6 +41,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    """True for 0 to 255, however many zeros stand in front."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def _emails(text: str) -> list[Span]:
     """Matches of EMAIL; the search only stops at @ signs."""
     found, after, sign = [], 0, text.find("@")
@@ -59,7 +68,7 @@ def rule_spans(text: str) -> list[Span]:
     if not DIGIT.search(text):
         return spans
     spans += [("ip", m.start(), m.end()) for m in IP.finditer(text)
-              if all(int(part) <= 255 for part in m.group().split("."))]
+              if all(map(_is_octet, m.group().split(".")))]
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 16:
             digits = match.group().replace(" ", "").replace("-", "")
@@ -83,7 +92,8 @@ CUES = {cue: kind for kind, cues in {
     "email": "mail email e-mail contact write", "ip": "ip host server address",
     "card": "card visa mastercard amex iban", "phone": "phone tel call mobile fax",
     "secret": "token key secret password passwd api_key",
-    "count": "order no version page year room item total invoice"}.items() for cue in cues.split()}
+    "count": "order no version page year years room item total invoice at from until opens",
+    "revision": "commit revision build hash merge changeset"}.items() for cue in cues.split()}
 
 
 def _segment_features(words: list[str], i: int, j: int) -> list[str]:
@@ -103,7 +113,9 @@ def _segment_features(words: list[str], i: int, j: int) -> list[str]:
                f"at={at}", f"first={any(c.isdecimal() for c in words[i])}",
                f"last={any(c.isdecimal() for c in words[j - 1])}", f"groups={min(len(groups), 6)},{size}",
                f"long={len(span) >= 20},{letters > 3},{digits > 3}",
-               f"letters={min(letters, 4)},{size}"]
+               f"letters={min(letters, 4)},{size}",
+               f"dated={':' in span},{bool(re.match('(?:19|20)[0-9]{2}(?![0-9])', span))},{size}",
+               f"lengths={groups[:6]},{letters > 0}"]
     if digits >= 12 and compact.isdecimal():
         feature.append(f"luhn={passes_luhn(compact)},{len(compact) in range(15, 20)}")
     if groups and max(groups) <= 3 and span.count(".") == 3:
@@ -201,7 +213,7 @@ class SpanModel:
 
 def _examples(count: int, seed: int = 11) -> Iterator[tuple[list[str], dict[tuple[int, int], int]]]:
     """Made-up sentences with labelled spans, and with numbers that are no
-    personal data (dates, amounts, versions, counts)."""
+    personal data (dates, times, amounts, versions, revisions, counts)."""
     rng = random.Random(seed)
 
     def d(n: int) -> str:
@@ -218,9 +230,22 @@ def _examples(count: int, seed: int = 11) -> Iterator[tuple[list[str], dict[tupl
     def grouped(number: str, sep: str) -> str:
         return sep.join(number[i:i + 4] for i in range(0, len(number), 4))
 
+    def times() -> str:
+        return rng.choice(" -").join(f"{rng.randint(0, 23):02}:{rng.randint(0, 59):02}" for _ in range(rng.randint(2, 5)))
+
+    def years() -> str:
+        first = rng.randint(1900, 2040)
+        return " ".join(str(first + k * rng.choice([1, 1, 5])) for k in range(rng.randint(2, 6)))
+
+    def revision() -> str:
+        return "".join(rng.choices("0123456789abcdef", k=rng.choice([7, 8, 10, 12, 40])))
+
     def name() -> str:
         return "".join(rng.choices("abcdefghijklmnoprstuvwz", k=rng.randint(2, 9)))
 
+    cues: dict[str, list[str]] = {}
+    for cue, kind in CUES.items():
+        cues.setdefault(kind, []).append(cue)
     data = {
         "email": [lambda: f"{name()}.{d(2)}@{name()}.com", lambda: f"{name()}@{name()}.org",
                   lambda: f"{name()} (at) {name()} (dot) com", lambda: f"{name()}[at]{name()}.net"],
@@ -230,29 +255,29 @@ def _examples(count: int, seed: int = 11) -> Iterator[tuple[list[str], dict[tupl
                   lambda: f"{d(3)}-{d(3)}-{d(4)}", lambda: f"+{d(2)} {d(3)} {d(3)} {d(3)}",
                   lambda: f"00{d(2)} {d(3)} {d(7)}"],
         "secret": [lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40]))),
-                   lambda: "sk_" + "".join(rng.choices("0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHKLMN", k=28))],
+                   lambda: "sk_" + "".join(rng.choices("0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHKLMN", k=28)),
+                   lambda: "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16)),
+                   lambda: f"{rng.choice(cues['secret'])}={''.join(rng.choices('0123456789abcdef', k=rng.randint(14, 24)))}"],
         "none": [lambda: f"20{d(2)}-0{rng.randint(1, 9)}-1{d(1)}", lambda: d(rng.randint(1, 7)),
                  lambda: f"{d(2)}.{d(2)}", lambda: f"v{d(1)}.{d(2)}.{d(1)}", lambda: f"{d(1)},{d(3)},{d(3)}",
                  lambda: f"{d(2)}:{d(2)}", lambda: f"{d(2)} {d(3)}", lambda: f"{name()}{d(2)}", name,
                  lambda: f"19{d(2)}-20{d(2)}", lambda: f"{d(2)} {name()} {d(4)}", lambda: f"{d(3)} {d(3)} {d(3)}", no_card, no_card,
-                 lambda: grouped(no_card(), " ")],
+                 lambda: grouped(no_card(), " "), times, times, years, years],
+        "revision": [revision],
     }
-    cues: dict[str, list[str]] = {}
-    for cue, kind in CUES.items():
-        cues.setdefault(kind, []).append(cue)
     for _ in range(count):
         words: list[str] = []
         truth: dict[tuple[int, int], int] = {}
         for _ in range(rng.randint(1, 2)):
-            kind = rng.choice([*KINDS, "none", "none", "none"])
+            kind = rng.choice([*KINDS, "none", "none", "none", "revision"])
             lead = [name() for _ in range(rng.randint(0, 2))]
-            if rng.random() < 0.4:
+            if rng.random() < 0.4 or kind == "revision":
                 lead.append(rng.choice(cues["count" if kind == "none" else kind]))
                 lead += ["="] * (kind == "secret" and rng.random() < 0.6)
             item = rng.choice(data[kind])().split(" ")
             at = len(words) + len(lead)
             words += lead + item
-            if kind != "none":
+            if kind in KINDS:
                 truth[at, at + len(item)] = LABELS.index(kind)
         words += [name() for _ in range(rng.randint(0, 2))]
         inside = {k for i, j in truth for k in range(i, j)}
@@ -314,11 +339,12 @@ def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """Spans by rule, and these with the model's that touch none of them."""
     rules = rule_spans(text)
     taken = sorted((a, b) for _, a, b in rules)
-    added: set[Span] = set()
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
+    added: list[Span] = []
     for kind, a, b in model_spans(text, model) if SIGN.search(text) else []:
-        if all(b <= c or d <= a for c, d in taken):
-            added.add((kind, a, b))
-            taken.append((a, b))
+        after_last = not added or a >= added[-1][2]
+        if after_last and reach[bisect_left(starts, b)] <= a:
+            added.append((kind, a, b))
     return rules, sorted([*rules, *added], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
