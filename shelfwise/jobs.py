@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.lookups import register_lookups, register_tables
 from shelfwise.plans import (
     approx, chain, circulation, collection, desk, exports, ingest, members, notices, quality,
     replay, reports, suggestions,
@@ -67,6 +68,17 @@ member_activity = on_snapshot(members.member_activity)
 top_borrowers = on_snapshot(members.top_borrowers)
 
 
+def request_member_check(spark: SparkSession, path: str) -> DataFrame:
+    """(seq, member_id, loan_count, has_unpaid_fines) for each checkout and
+    reservation request, as the tables stand before any of them."""
+    lib = load_tables(spark, path)
+    register_tables(lib)
+    register_lookups(spark, lib)
+    return spark.sql("""
+        SELECT seq, member_id, member_loans(member_id) AS loan_count, owes_fines(member_id) AS has_unpaid_fines
+        FROM desk_requests WHERE kind IN ('checkout', 'reserve')""")
+
+
 # -- circulation ---------------------------------------------------------------
 
 loans_per_month = on_snapshot(circulation.loans_per_month)

@@ -124,6 +124,9 @@ UNIQUE_RULES: tuple[tuple[str, str, str], ...] = (
 # Columns that may hold nulls; every other model column is required.
 NULLABLE: frozenset[tuple[str, str]] = frozenset({("fines", "paid")})
 
+# What a column holds if a new row does not name it; an explicit null stays null.
+DEFAULTS: dict[tuple[str, str], object] = {("fines", "paid"): False}
+
 # Text length limits in characters.
 LENGTH_LIMITS: tuple[tuple[str, str, int], ...] = (
     ("authors", "name", 100),
