@@ -14,11 +14,16 @@ least the first request that was still wrong, and a guess that reproduces
 itself is the outcome of the serial pass.  The number of passes follows the
 longest chain of requests that really change each other's outcome, which is
 short, not the number of requests.
+
+The first pass judges all requests.  Later ones start from the checkouts whose
+verdict differed from the guess and judge only what these can have changed: the
+other requests of their members and copies, and returns and payments that name
+a loan or fine by the number it gets from an earlier request.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields
 from decimal import Decimal
 
@@ -43,6 +48,8 @@ KINDS = ("checkout", "reserve", "return", "pay")
 EFFECTS = {"accepted": "boolean", "reason": "string", "on_member": "bigint", "on_copy": "bigint",
            "opened": "bigint", "owed": "bigint", "new_status": "string", "fined": "boolean",
            "amount": "decimal(10,2)", "pays": "boolean"}
+# What earlier requests had done to its member and copy when a request was judged.
+BEFORE = {"opened_before": "bigint", "owed_before": "bigint", "new_status_before": "string"}
 
 
 @dataclass
@@ -120,7 +127,7 @@ def request_features(lib: Tables, requests: DataFrame) -> DataFrame:
 
     every = (asked.unionByName(handed_in, allowMissingColumns=True)
              .unionByName(payments, allowMissingColumns=True))
-    return every.select("*", *[F.lit(None).cast(t).alias(c) for c, t in EFFECTS.items()])
+    return every.select("*", *[F.lit(None).cast(t).alias(c) for c, t in {**EFFECTS, **BEFORE}.items()])
 
 
 def _firsts(rows: DataFrame, key: str) -> DataFrame:
@@ -162,23 +169,16 @@ def _judge_payments(payments: DataFrame, raised: DataFrame) -> DataFrame:
     return rows.withColumn("owed", -clears.cast("bigint")).select(payments.columns)
 
 
-def judge(requests: DataFrame, last_loan: int, last_fine: int, max_open: int = MAX_OPEN,
-          daily_rate: Decimal = DAILY_RATE) -> DataFrame:
-    """One pass: judge every request, given the checkouts that ``requests`` has
-    as accepted.  ``guess`` keeps what was assumed."""
-    guess = F.coalesce("accepted", F.lit(False))
-    requests = requests.withColumn("guess", _is("checkout") & guess)
-    lent = dense_ids(requests.where("guess"), "seq", "loan_id", last_loan, bucket="slot")
-    returns = _judge_returns(requests.where(_is("return")), lent, daily_rate)
-    raised = dense_ids(returns.where("fined"), "seq", "fine_id", last_fine, bucket="slot")
-    payments = _judge_payments(requests.where(_is("pay")), raised)
-    asked = requests.where(_is("checkout") | _is("reserve")).withColumns({
+def _lending(rows: DataFrame) -> DataFrame:
+    """Checkouts and reservations with what they change if the guess is right."""
+    return rows.withColumns({
         "on_member": F.when(_is("checkout"), F.col("member_id")), "on_copy": F.col("copy_id"),
         "opened": F.col("guess").cast("bigint"), "new_status": F.when(F.col("guess"), F.lit(ON_LOAN))})
 
-    rows = asked.unionByName(returns).unionByName(payments)
-    rows = look_back(rows, "on_member", "seq", "slot", sums=["opened", "owed"])
-    rows = look_back(rows, "on_copy", "seq", "slot", latest=["new_status"])
+
+def _verdicts(rows: DataFrame, max_open: int) -> DataFrame:
+    """Judge checkouts and reservations by what earlier requests have done; the
+    verdicts on returns and payments stand."""
     status = F.coalesce("new_status_before", "copy.status")
     zero = F.lit(0)
     missing = F.col("request_date").isNull() | F.col("member_id").isNull()
@@ -195,15 +195,80 @@ def judge(requests: DataFrame, last_loan: int, last_fine: int, max_open: int = M
         (no_copy | status.isNull(), "copy_not_found"), (status != F.lit(ON_LOAN), "copy_not_on_loan"),
         (missing, "missing_value"), (no_member, "unknown_reference"))
     reason = F.when(_is("checkout"), checkout).when(_is("reserve"), reserve).otherwise(F.col("reason"))
-    return (rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-            .select(requests.columns))
+    return rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def _member_history(rows: DataFrame) -> DataFrame:
+    return look_back(rows.drop("opened_before", "owed_before"), "on_member", "seq", "slot", sums=["opened", "owed"])
+
+
+def _copy_history(rows: DataFrame) -> DataFrame:
+    return look_back(rows.drop("new_status_before"), "on_copy", "seq", "slot", latest=["new_status"])
+
+
+def judge(requests: DataFrame, last_loan: int, last_fine: int, max_open: int = MAX_OPEN,
+          daily_rate: Decimal = DAILY_RATE) -> DataFrame:
+    """Judge every request, given the checkouts that ``requests`` has as accepted.
+    ``guess`` keeps what was assumed."""
+    requests = requests.withColumn("guess", _is("checkout") & F.coalesce("accepted", F.lit(False)))
+    lent = dense_ids(requests.where("guess"), "seq", "loan_id", last_loan, bucket="slot")
+    returns = _judge_returns(requests.where(_is("return")), lent, daily_rate)
+    raised = dense_ids(returns.where("fined"), "seq", "fine_id", last_fine, bucket="slot")
+    payments = _judge_payments(requests.where(_is("pay")), raised)
+    rows = _lending(requests.where(_is("checkout") | _is("reserve"))).unionByName(returns).unionByName(payments)
+    return _verdicts(_copy_history(_member_history(rows)), max_open).select(requests.columns)
+
+
+def _replaced(rows: DataFrame, newer: DataFrame) -> DataFrame:
+    """``rows`` with those that ``newer`` has too taken from there."""
+    return rows.join(newer.select("seq"), "seq", "left_anti").select(newer.columns).unionByName(newer)
+
+
+def wrong_guesses(judged: DataFrame) -> DataFrame:
+    return judged.where(_is("checkout") & (F.col("guess") != F.col("accepted")))
+
+
+def changed_effects(rows: DataFrame, last_loan: int, last_fine: int, daily_rate: Decimal = DAILY_RATE) -> DataFrame:
+    """The requests of ``rows`` that have other effects once wrong guesses are put
+    right, as they are then; ``old_member`` and ``old_copy`` are whom and what they
+    concerned until now."""
+    new = _lending(wrong_guesses(rows).withColumn("guess", F.col("accepted")))
+    by_number = rows.where((_is("return") & (F.col("loan_id") > last_loan)) | (_is("pay") & (F.col("fine_id") > last_fine)))
+    if not by_number.isEmpty():
+        lent = dense_ids(rows.where(_is("checkout") & F.col("accepted")), "seq", "loan_id", last_loan, bucket="slot")
+        returns = _judge_returns(by_number.where(_is("return")), lent, daily_rate)
+        fined = _replaced(rows.where(_is("return")), returns).where("fined")
+        raised = dense_ids(fined, "seq", "fine_id", last_fine, bucket="slot")
+        new = new.unionByName(returns).unionByName(_judge_payments(by_number.where(_is("pay")), raised))
+    effects = F.struct("guess", "reason", *EFFECTS)
+    old = rows.select("seq", effects.alias("old"), F.col("on_member").alias("old_member"), F.col("on_copy").alias("old_copy"))
+    return new.join(old, "seq").where(~effects.eqNullSafe(F.col("old"))).drop("old")
+
+
+def judge_again(rows: DataFrame, changed: DataFrame, max_open: int = MAX_OPEN) -> DataFrame:
+    """New verdicts on the requests that ``changed`` ones can have an effect on."""
+    now = _replaced(rows, changed.select(rows.columns))
+
+    def beside(column: str, old: str) -> DataFrame:
+        keys = changed.select(column).unionByName(changed.select(F.col(old).alias(column)))
+        return now.join(keys.where(F.col(column).isNotNull()).distinct(), column, "left_semi").select(now.columns)
+
+    members = _member_history(beside("on_member", "old_member")).select("seq", F.struct("opened_before", "owed_before").alias("m"))
+    copies = _copy_history(beside("on_copy", "old_copy")).select("seq", F.struct("new_status_before").alias("c"))
+    touched = members.join(copies, "seq", "full").join(changed.select("seq"), "seq", "full")
+    updated = now.join(touched, "seq").withColumns({
+        "opened_before": F.coalesce("m.opened_before", "opened_before"),
+        "owed_before": F.coalesce("m.owed_before", "owed_before"),
+        "new_status_before": F.when(F.col("c").isNull(), F.col("new_status_before")).otherwise(F.col("c.new_status_before"))})
+    return _verdicts(updated, max_open).select(rows.columns)
 
 
 @dataclass
 class ReplayResult:
+    """``judged``: how many requests each pass judged."""
     outcomes: DataFrame
     changes: Changes
-    passes: int
+    judged: list[int]
 
 
 def replay_requests(lib: Tables, root: str, requests: DataFrame | None = None,
@@ -218,16 +283,21 @@ def replay_requests(lib: Tables, root: str, requests: DataFrame | None = None,
     spark = requests.sparkSession
     last_loan, last_return, last_fine = (max_key(lib[t], k) for t, k in (
         ("loans", "loan_id"), ("loan_returns", "return_id"), ("fines", "fine_id")))
-    if not store.is_published(spark, root, "passes"):
-        store.publish(request_features(lib, requests), root, "passes")
-    passes, settled = 0, False
-    while not settled:
-        judged = judge(store.read_published(spark, root, "passes").drop("guess"),
-                       last_loan, last_fine, max_open, daily_rate)
-        store.publish(judged, root, "passes")
-        rows = store.read_published(spark, root, "passes")
-        settled = rows.where(_is("checkout") & (F.col("guess") != F.col("accepted"))).isEmpty()
-        passes += 1
+
+    def kept(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        if not store.is_published(spark, root, name):
+            store.publish(rows(), root, name)
+        return store.read_published(spark, root, name)
+
+    asked = kept("requests", lambda: request_features(lib, requests))
+    rows = latest = kept("pass-1", lambda: judge(asked, last_loan, last_fine, max_open, daily_rate))
+    sizes = [latest.count()]
+    while not wrong_guesses(latest).isEmpty():
+        number = len(sizes) + 1
+        changed = kept(f"changed-{number}", lambda: changed_effects(rows, last_loan, last_fine, daily_rate))
+        latest = kept(f"pass-{number}", lambda: judge_again(rows, changed, max_open))
+        rows = _replaced(rows, latest)
+        sizes.append(latest.count())
 
     lent = dense_ids(rows.where(_is("checkout") & F.col("accepted")), "seq", "loan_id", last_loan, bucket="slot")
     back = dense_ids(rows.where(_is("return") & F.col("accepted")), "seq", "return_id", last_return, bucket="slot")
@@ -240,4 +310,4 @@ def replay_requests(lib: Tables, root: str, requests: DataFrame | None = None,
         copy_status=rows.where("new_status is not null and on_copy is not null")
         .select(F.col("on_copy").alias("copy_id"), "seq", F.col("new_status").alias("status")),
         paid_fines=rows.where("pays").select("fine_id"))
-    return ReplayResult(rows.select("seq", "kind", "accepted", "reason"), changes, passes)
+    return ReplayResult(rows.select("seq", "kind", "accepted", "reason"), changes, sizes)

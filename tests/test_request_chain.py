@@ -101,22 +101,29 @@ def test_replay_matches_serial_model_when_requests_depend_on_each_other(spark, s
     assert {r["seq"]: tuple(r) for r in result.outcomes.collect()} == serial_replay(by_file(scratch))
 
 
+def test_later_passes_judge_fewer_requests(spark, small, scratch):
+    result = replay.replay_requests(load_tables(spark, small), f"{scratch}/work")
+    assert len(result.judged) > 2 and result.judged[-1] < result.judged[0] / 2
+    assert {r["seq"]: tuple(r) for r in result.outcomes.collect()} == serial_replay(small)
+
+
 def test_stopped_replay_goes_on_from_its_last_pass(spark, scratch, monkeypatch):
     made_up_desk(spark, scratch, 2)
-    lib, work, judge, calls = load_tables(spark, scratch), f"{scratch}/work", replay.judge, []
+    lib, work, judge_again, calls = load_tables(spark, scratch), f"{scratch}/work", replay.judge_again, []
 
     def stop_in_second(*args):
         calls.append(1)
         if len(calls) == 2:
             raise RuntimeError("stopped for the test")
-        return judge(*args)
+        return judge_again(*args)
 
-    monkeypatch.setattr(replay, "judge", stop_in_second)
+    monkeypatch.setattr(replay, "judge_again", stop_in_second)
     with pytest.raises(RuntimeError):
         replay.replay_requests(lib, work)
+    before = len(calls)
     resumed = replay.replay_requests(lib, work)
     fresh = replay.replay_requests(lib, f"{scratch}/fresh")
-    assert resumed.passes == fresh.passes - 1
+    assert resumed.judged == fresh.judged and len(calls) - before == 2 * len(fresh.judged) - 3
     assert sorted(map(tuple, resumed.outcomes.collect()), key=str) == sorted(map(tuple, fresh.outcomes.collect()), key=str)
 
 
