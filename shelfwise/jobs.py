@@ -179,16 +179,30 @@ def payment_batch(spark: SparkSession, path: str) -> DataFrame:
     return run_batch(spark, path, "payment_batch", desk.payment_batch, answer="fines")
 
 
-def desk_batch_chain(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the requests that no earlier run has applied, in four batches, and
-    report every member's account afterwards."""
-    root = job_root(spark, "desk_batch_chain", path)
-    lib = chain.standing_tables(load_tables(spark, path), store.current_path(spark, root, "state"))
+def _chained_changes(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Apply the requests that no earlier run has applied, in four batches; the rows
+    that now differ from the snapshot."""
+    root, lib = job_root(spark, "desk_batch_chain", path), load_tables(spark, path)
     version = store.new_version()
-    if chain.run_batches(lib, f"{root}/state/{version}"):
+    if chain.run_batches(lib, chain.changes_of(lib, store.current_path(spark, root, "state")), f"{root}/state/{version}"):
         store.mark_published(spark, root, "state", version)
-        lib = chain.standing_tables(lib, f"{root}/state/{version}")
-    return chain.accounts(lib)
+    return chain.changes_of(lib, store.current_path(spark, root, "state"))
+
+
+def desk_batch_chain(spark: SparkSession, path: str) -> DataFrame:
+    """Apply all requests in four batches and report every member's account afterwards."""
+    return chain.accounts(chain.standing_tables(load_tables(spark, path), _chained_changes(spark, path)))
+
+
+def export_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the rows that the chained batches added or changed, whole, one output per
+    table, and list them."""
+    lib, root = load_tables(spark, path), job_root(spark, "export_changes", path)
+    changes = _chained_changes(spark, path)
+    before = {t: changes[t].limit(0) if t == "reservations" else lib[t] for t in changes if t != "outcomes"}
+    return chain.change_list({
+        t: spark.read.parquet(store.publish(chain.differing_rows(rows, changes[t], chain.KEYS[t]), root, t))
+        for t, rows in before.items()})
 
 
 # -- rebuilt tables, exports and scheduled runs ---------------------------------

@@ -34,11 +34,12 @@ class BatchResult:
     """Outcomes of a batch and the tables it changes.
 
     ``appended`` holds rows to add to a table; ``replaced`` holds a table's
-    complete new version.
+    complete new version, and ``updated`` only those of its rows that change.
     """
     outcomes: DataFrame
     appended: dict[str, DataFrame] = field(default_factory=dict)
     replaced: dict[str, DataFrame] = field(default_factory=dict)
+    updated: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def requests_of(lib: Tables, kind: str) -> DataFrame:
@@ -54,6 +55,14 @@ def set_copy_status(copies: DataFrame, changes: DataFrame) -> DataFrame:
                       for c in copies.columns]))
 
 
+def changed_copies(copies: DataFrame, changes: DataFrame) -> DataFrame:
+    """The copies whose status ``changes(copy_id, status)`` really changes, as they
+    are afterwards."""
+    new = changes.select("copy_id", F.col("status").alias("_new"))
+    return (copies.join(new, "copy_id").where(~F.col("status").eqNullSafe(F.col("_new")))
+            .withColumn("status", F.col("_new")).select(copies.columns))
+
+
 def _reason(*rules: tuple[Column, str]) -> Column:
     """The first rule that holds names the reason; null when none holds."""
     expr = None
@@ -82,7 +91,9 @@ def payment_batch(lib: Tables) -> BatchResult:
             .select("fine_id", "amount",
                     F.when(F.col("_hit"), F.lit(True)).otherwise(F.col("paid")).alias("paid"),
                     "return_id"))
-    return BatchResult(outcomes=paid, replaced={"fines": paid})
+    settled = fines.join(named, "fine_id", "left_semi").where(~F.col("paid").eqNullSafe(F.lit(True)))
+    return BatchResult(outcomes=paid, replaced={"fines": paid},
+                       updated={"fines": settled.withColumn("paid", F.lit(True)).select(fines.columns)})
 
 
 # -- reservations --------------------------------------------------------------
@@ -161,8 +172,8 @@ def return_batch(lib: Tables, daily_rate: Decimal = DAILY_RATE) -> BatchResult:
         .withColumn("status", F.lit(AVAILABLE))
     return BatchResult(outcomes=outcomes,
                        appended={"loan_returns": new_returns, "fines": new_fines},
-                       replaced={"copies": set_copy_status(lib["copies"], freed)})
-
+                       replaced={"copies": set_copy_status(lib["copies"], freed)},
+                       updated={"copies": changed_copies(lib["copies"], freed)})
 
 
 # -- checkouts -----------------------------------------------------------------
@@ -292,4 +303,5 @@ def checkout_batch(lib: Tables, max_open: int = MAX_OPEN, checkpoint: bool = Tru
                          "member_id", "copy_id", "employee_id"))
     lent = numbered.select("copy_id").withColumn("status", F.lit(ON_LOAN))
     return BatchResult(outcomes=outcomes, appended={"loans": new_loans},
-                       replaced={"copies": set_copy_status(lib["copies"], lent)})
+                       replaced={"copies": set_copy_status(lib["copies"], lent)},
+                       updated={"copies": changed_copies(lib["copies"], lent)})

@@ -150,3 +150,20 @@ def test_streamed_requests_equal_the_replay(spark, scratch):
     for name, table in final.items():
         now = current_tables(spark, feed, f"{scratch}/out")[name]
         assert sorted(map(str, now.collect())) == sorted(map(str, table.collect()))
+
+
+def test_exported_changes_lead_from_the_old_tables_to_the_new(spark, desk):
+    fines = [(7, Decimal(2), False, 1), (8, Decimal(2), True, 2)]
+    save(spark, desk, fines=fines, loan_returns=[(1, DUE, 90)], desk_requests=[
+        ask(1, "checkout", member=1, copy=10), ask(2, "reserve", member=2, copy=10), ask(3, "return", loan=100),
+        ask(4, "return", loan=101), ask(5, "pay", fine=7), ask(6, "pay", fine=8)])
+    listed = {(r.table_name, r.row_id): (r.change, r.changed_columns) for r in jobs.export_changes(spark, desk).collect()}
+    # Copy 10 was lent and came back; the fine that was paid before stays as it is.
+    assert listed == {
+        ("copies", 20): ("changed", ["status"]), ("loans", 101): ("added", None), ("loan_returns", 2): ("added", None),
+        ("loan_returns", 3): ("added", None), ("fines", 7): ("changed", ["paid"]), ("fines", 9): ("added", None),
+        ("reservations", 1): ("added", None)}
+    out = job_root(spark, "export_changes", desk)
+    assert [tuple(r)[:3] for r in store.read_published(spark, out, "copies").collect()] == [(20, 2, "available")]
+    # A second export lists the same changes: they are counted from the snapshot.
+    assert jobs.export_changes(spark, desk).count() == len(listed)
