@@ -4,10 +4,11 @@ A long text is cut into pieces that are encoded in parallel, each in a task
 of its own, and then put together pairwise like the leaves of a tree.  Only
 what surrounds a join has to be encoded again: the window grows on both sides
 until it begins and ends where the two encodings agree with the encoding of
-the whole text.  Two kinds of places prove that:
+the whole text.  Three kinds of places prove that:
 
 * a single space between two other characters, before which every text is
   split whatever surrounds it;
+* in scripts that are written without spaces, a letter beside a sign;
 * inside a long run of letters, which is never split, a token that the
   window's encoding shares with the piece's own: a sequence of tokens in
   which each neighbouring pair is a valid encoding is the encoding of the
@@ -39,7 +40,10 @@ TEXTS_AT_ONCE = 64
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-SURE_SPLIT = re.compile(r"(?<=\S) (?=\S)")
+# Thai consonants, kana, Han characters and Hangul; their signs and Thai vowel marks.
+LETTERS = "[\u0E01-\u0E2E\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]"
+SIGNS = "[\u0E31\u0E34-\u0E3A\u0E47-\u0E4E\u2026\u3001\u3002\u3008-\u3011\uFF01\uFF08\uFF09\uFF0C\uFF1A\uFF1B\uFF1F]"
+SURE_SPLIT = re.compile(rf"(?<=\S) (?=\S)|(?<={LETTERS})(?={SIGNS})|(?<={SIGNS})(?={LETTERS})")
 
 
 def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:

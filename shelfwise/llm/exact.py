@@ -7,8 +7,9 @@ halves the lists, until each text is left with one integer.  Two texts get
 the same integer exactly when they are the same text.  Blocks are told apart
 by their SHA-256 digest, so texts themselves are never shuffled.
 
-Copies are folded into one row per distinct list before anything is joined,
-so a text that fills a third of the collection costs no more than another.
+Only the last integers decide which texts are equal.  Names are given to distinct
+keys, so a text that fills a third of the collection adds one key, and the join
+that hands out names is split where a key is frequent.
 """
 
 from __future__ import annotations
@@ -78,18 +79,15 @@ def find_copies(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_
     ``docs`` must be read from stored tables, so that repeated reads give
     rows in the same order.
     """
-    rows = docs.select(F.struct(*[F.col(c) for c in carry]).alias("row"),
-                       F.struct(F.col(id_col).alias("id"),
-                                row_place(docs).alias("place")).alias("who"),
-                       block_digests(F.col(text_col), block_bytes).alias("blocks"))
-    lists = stored(rows.groupBy("blocks").agg(F.count(F.lit(1)).alias("n"), F.max("who").alias("keep"))
-                   .withColumn("id", F.col("keep.place")), "copies")
-    named = lists.join(name_sequences(lists.select("id", "blocks")), "id")
-    groups = named.groupBy("name").agg(F.sum("n").alias("group_size"), F.max("keep").alias("keep"))
-    members = named.select("blocks", "name").join(groups, "name")
-    return rows.join(members, "blocks").select("row", F.struct(
+    who = F.struct(F.col(id_col).alias("id"), row_place(docs).alias("place"))
+    named = stored(name_sequences(docs.select(who.alias("id"), block_digests(F.col(text_col), block_bytes).alias("blocks"))),
+                   "copies")
+    groups = named.groupBy("name").agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep"))
+    found = named.join(groups, "name").select(F.col("id.place").alias("place"), F.struct(
         "name", F.col("keep.id").alias("keep_id"), "group_size",
-        (F.col("who.place") == F.col("keep.place")).alias("kept")).alias("copies"))
+        (F.col("id.place") == F.col("keep.place")).alias("kept")).alias("copies"))
+    rows = docs.select(F.struct(*[F.col(c) for c in carry]).alias("row"), row_place(docs).alias("place"))
+    return rows.join(found, "place").select("row", "copies")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,6 +16,8 @@ SHINGLE_WORDS = 5
 KEPT_SHARE = 0.25
 # A fingerprint writes each kept hash with this many hexadecimal digits.
 DIGITS = 10
+# Stands before the smallest hash of a text that keeps none.
+WITNESS = "~"
 
 
 def shingle_hashes(text: Column, words_per_shingle: int = SHINGLE_WORDS) -> Column:
@@ -38,8 +40,9 @@ def fingerprint(text: Column, kept_share: float = KEPT_SHARE,
                 words_per_shingle: int = SHINGLE_WORDS) -> Column:
     """The kept hashes of a text, sorted and joined into one string.
 
-    The smallest hash always stays, so every text with a word has a
-    non-empty fingerprint; a text without words (or null) has an empty one.
+    A text with words of which no hash is kept has its smallest one instead, marked
+    as a witness: it tells short texts apart, but is no part of the sketch.  A text
+    without words (or null) has an empty fingerprint.
     """
     limit = int(-(2 ** 63) + kept_share * 2 ** 64)
 
@@ -47,8 +50,9 @@ def fingerprint(text: Column, kept_share: float = KEPT_SHARE,
         low = F.array_min(hashes)
         few = F.filter(hashes, lambda h: h < F.lit(limit))
         kept = F.when(F.size(few) > 0, few).when(low.isNull(), few).otherwise(F.array(low))
-        return F.array_join(F.array_sort(F.array_distinct(F.transform(
+        written = F.array_join(F.array_sort(F.array_distinct(F.transform(
             kept, lambda h: F.right(F.lpad(F.hex(h), 16, "0"), F.lit(DIGITS))))), ",")
+        return F.when((F.size(few) > 0) | low.isNull(), written).otherwise(F.concat(F.lit(WITNESS), written))
 
     return F.get(F.transform(F.array(shingle_hashes(text, words_per_shingle)), short), F.lit(0))
 
@@ -68,8 +72,19 @@ def _common(a: Column, b: Column) -> Column:
 
 def containment(part: Column, whole: Column) -> Column:
     """Estimated share of ``part``'s shingles that ``whole`` has too; a text
-    without words is contained in every text."""
-    return F.when(part == "", F.lit(1.0)).otherwise(_common(part, whole) / _size(part))
+    without words is contained in every text.  Null, that is unknown, if ``part`` is
+    so short that no hash of it was kept."""
+    return (F.when(part == "", F.lit(1.0)).when(part.startswith(WITNESS), F.lit(None))
+            .otherwise(_common(part, whole) / _size(part)))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of two texts' shingles together; a witness stays only if
+    neither text kept a hash."""
+    every = F.array_distinct(F.concat(sketch_of(a), sketch_of(b)))
+    kept = F.filter(every, lambda h: ~h.startswith(WITNESS))
+    smallest = F.filter(F.array(F.array_min(every)), lambda h: h.isNotNull())
+    return F.array_join(F.when(F.size(kept) > 0, F.array_sort(kept)).otherwise(smallest), ",")
 
 
 def likeness(a: Column, b: Column) -> Column:
