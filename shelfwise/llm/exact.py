@@ -82,7 +82,8 @@ def find_copies(docs: DataFrame, carry: list[str], id_col: str = "doc_id", text_
     who = F.struct(F.col(id_col).alias("id"), row_place(docs).alias("place"))
     named = stored(name_sequences(docs.select(who.alias("id"), block_digests(F.col(text_col), block_bytes).alias("blocks"))),
                    "copies")
-    groups = named.groupBy("name").agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep"))
+    # Written, so that the join below can split the rows of a frequent text.
+    groups = stored(named.groupBy("name").agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep")), "groups")
     found = named.join(groups, "name").select(F.col("id.place").alias("place"), F.struct(
         "name", F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("id.place") == F.col("keep.place")).alias("kept")).alias("copies"))
