@@ -22,10 +22,10 @@ from shelfwise.plans import (
     approx, chain, circulation, collection, desk, exports, ingest, members, notices, quality,
     replay, reports, suggestions,
 )
-from shelfwise.schema import MODEL_TABLES
+from shelfwise.schema import ALL_TABLES, MODEL_TABLES
 from shelfwise.session import job_root
 from shelfwise.sources import store
-from shelfwise.sources.tables import load_tables
+from shelfwise.sources.tables import load_tables, table_path
 from shelfwise.streaming import circulation as streams
 from shelfwise.streaming import desk as desk_stream
 
@@ -132,10 +132,11 @@ duplicate_rows = on_snapshot(quality.duplicate_rows)
 
 
 def run_root(spark: SparkSession, job: str, path: str) -> str:
-    """Output folder of ``job`` for the snapshot's present files: a rerun on the
-    same files finds its output, and files that were added or replaced start a
-    run of their own."""
-    files = "\n".join(store.list_files(spark, path))
+    """Output folder of ``job`` for the present files of the snapshot's tables: a
+    rerun on the same files finds its output, and files that were added or replaced
+    start a run of their own.  Other files in the folder do not matter."""
+    tables = (table_path(path, t) for t in ALL_TABLES)
+    files = "\n".join(f for t in tables if store.exists(spark, t) for f in store.list_files(spark, t))
     return f"{job_root(spark, job, path)}/{hashlib.sha1(files.encode('utf-8')).hexdigest()[:16]}"
 
 

@@ -40,9 +40,11 @@ def table_counts(lib: Tables, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame
 
 def primary_key_violations(lib: Tables, table: str) -> DataFrame:
     """(table_name, row_key, occurrences) for keys held by 2+ rows or null."""
-    return (lib[table].select(row_key(table).alias("row_key"))
-            .groupBy("row_key").agg(F.count(F.lit(1)).alias("occurrences"))
+    held = lib[table].groupBy(*PRIMARY_KEYS[table]).agg(F.count(F.lit(1)).alias("occurrences"))
+    # Only violations are written as text; keys with a null in any part count together.
+    return (held.select(row_key(table).alias("row_key"), "occurrences")
             .where(F.col("row_key").isNull() | (F.col("occurrences") > 1))
+            .groupBy("row_key").agg(F.sum("occurrences").alias("occurrences"))
             .select(F.lit(table).alias("table_name"), "row_key", "occurrences"))
 
 
