@@ -103,6 +103,9 @@ request_copy_lookup = on_snapshot(circulation.request_copy_lookup)
 first_available_copy = on_snapshot(circulation.first_available_copy)
 latest_loan = on_snapshot(circulation.latest_loan)
 latest_fine = on_snapshot(circulation.latest_fine)
+branch_circulation = on_snapshot(circulation.branch_circulation)
+fines_by_month = on_snapshot(circulation.fines_by_month)
+member_retention = on_snapshot(circulation.member_retention)
 overdue_notices = on_snapshot(notices.overdue_notices)
 member_reservation_queue = on_snapshot(notices.member_reservation_queue)
 infer_missing_returns = on_snapshot(collection.infer_missing_returns)
@@ -215,6 +218,13 @@ def rebuild_copy_status(spark: SparkSession, path: str) -> DataFrame:
     return store.read_published(spark, root, "copies")
 
 
+def anonymise_loan_history(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the loans table without the members of settled loans."""
+    root = job_root(spark, "anonymise_loan_history", path)
+    store.publish(exports.anonymised_loans(load_tables(spark, path)), root, "loans")
+    return store.read_published(spark, root, "loans")
+
+
 def export_loan_facts(spark: SparkSession, path: str) -> DataFrame:
     """Publish one row per loan, partitioned by year and month of loan date."""
     root = job_root(spark, "export_loan_facts", path)

@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
@@ -21,7 +21,7 @@ from shelfwise.functions.columns import (
 from shelfwise.operators.loans import (
     distinct_loans, distinct_returns, first_return, loan_books, open_loans, open_loans_by_copy,
 )
-from shelfwise.schema import AVAILABLE, ON_LOAN
+from shelfwise.schema import AVAILABLE, MONEY_TOTAL, ON_LOAN
 
 Tables = Mapping[str, DataFrame]
 
@@ -292,3 +292,60 @@ def latest_loan(lib: Tables) -> DataFrame:
 def latest_fine(lib: Tables) -> DataFrame:
     """The fine with the greatest fine_id."""
     return lib["fines"].orderBy(F.desc("fine_id")).limit(1)
+
+
+# -- yearly and monthly figures -----------------------------------------------------
+
+def branch_circulation(lib: Tables) -> DataFrame:
+    """(year, branch, loans, borrowers, books) for each branch, and for the whole
+    library where ``branch`` is null.
+
+    The branch is the first part of a copy's location.  Loans of unknown copies
+    count for the library only.
+    """
+    branch = F.trim(F.substring_index("location", "/", 1))
+    copies = lib["copies"].select("copy_id", "book_id", branch.alias("branch"), F.lit(True).alias("known"))
+    loans = (distinct_loans(lib["loans"], "loan_date", "member_id", "copy_id")
+             .select(F.year("loan_date").alias("year"), "member_id", "copy_id").join(copies, "copy_id", "left"))
+    figures = [F.count(F.lit(1)).alias("loans"), F.count_distinct("member_id").alias("borrowers"),
+               F.count_distinct("book_id").alias("books")]
+    whole = loans.groupBy("year").agg(*figures).withColumn("branch", F.lit(None).cast("string"))
+    columns = ["year", "branch", "loans", "borrowers", "books"]
+    return loans.where("known").groupBy("year", "branch").agg(*figures).select(columns).unionByName(whole.select(columns))
+
+
+def fines_by_month(lib: Tables) -> DataFrame:
+    """(month, fines, charged, paid, unpaid, unclear) by month of return: how much was
+    charged, and which part of it is paid, still owed or not known to be either.
+
+    Fines of unknown or undated returns have no month.
+    """
+    def total(part: Column) -> Column:
+        return F.coalesce(F.sum(F.when(part, F.col("amount"))), F.lit(0)).cast(MONEY_TOTAL)
+
+    day = distinct_returns(lib["loan_returns"], "return_date")
+    paid = F.col("paid")
+    return (lib["fines"].join(day, "return_id", "left").groupBy(F.trunc("return_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("fines"), total(F.lit(True)).alias("charged"), total(paid).alias("paid"),
+                 total(~paid).alias("unpaid"), total(paid.isNull()).alias("unclear")))
+
+
+def member_retention(lib: Tables) -> DataFrame:
+    """(first_month, months_later, members, active, active_share): of the members who
+    first borrowed in a month, how many borrow again so many months later.
+
+    Every month up to the newest loan's has a row, also if nobody came back.
+    """
+    month = F.trunc("loan_date", "month")
+    # At most one entry per member and month, however much an account borrows.
+    months = lib["loans"].groupBy("member_id").agg(F.collect_set(month).alias("months"))
+    seen = months.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+    active = seen.groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    starts = active.where("month = first_month").select("first_month", F.col("active").alias("members"))
+    newest = lib["loans"].agg(F.max(month).alias("newest"))
+    grid = starts.join(F.broadcast(newest)).select("first_month", "members", F.explode(F.expr(
+        "sequence(first_month, newest, interval 1 month)")).alias("month"))
+    back = F.coalesce("active", F.lit(0)).cast("bigint")
+    return grid.join(active, ["first_month", "month"], "left").select(
+        "first_month", F.months_between("month", "first_month").cast("int").alias("months_later"), "members",
+        back.alias("active"), (back / F.col("members")).alias("active_share"))

@@ -53,3 +53,17 @@ def loan_facts(lib: Tables) -> DataFrame:
                     F.when(F.col("return_date").isNotNull(), F.greatest(late, F.lit(0)))
                     .alias("days_late"),
                     F.coalesce("fine_total", F.lit(0)).cast(MONEY_TOTAL).alias("fine_total")))
+
+
+def anonymised_loans(lib: Tables) -> DataFrame:
+    """One row per loan, without its member once it is returned and owes nothing.
+
+    Open loans and loans with an unpaid fine keep their member, so accounts, debts
+    and the right to borrow stay as they are.
+    """
+    returns = lib["loan_returns"].select("return_id", "loan_id").distinct()
+    unpaid = lib["fines"].where(F.col("paid") == F.lit(False)).select("return_id").distinct().withColumn("owes", F.lit(1))
+    back = returns.join(unpaid, "return_id", "left").groupBy("loan_id").agg(F.count("owes").alias("unpaid_fines"))
+    settled = F.coalesce(F.col("unpaid_fines") == 0, F.lit(False))
+    return distinct_loans(lib["loans"]).join(back, "loan_id", "left").select(
+        *[F.when(~settled, F.col(c)).alias(c) if c == "member_id" else F.col(c) for c in lib["loans"].columns])
