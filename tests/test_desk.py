@@ -49,7 +49,8 @@ def test_replay_matches_serial_model(spark, small, scratch):
     result = replay.replay_requests(load_tables(spark, small), scratch)
     got = {r["seq"]: tuple(r) for r in result.outcomes.collect()}
     assert got == serial_replay(small)
-    assert result.passes >= 1
+    # Later passes judge only what earlier ones can have changed.
+    assert len(result.judged) > 2 and result.judged[-1] < result.judged[0] / 2
 
 
 def test_requests_added_to_a_folder_are_processed(spark, small, scratch):

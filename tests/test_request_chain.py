@@ -101,12 +101,6 @@ def test_replay_matches_serial_model_when_requests_depend_on_each_other(spark, s
     assert {r["seq"]: tuple(r) for r in result.outcomes.collect()} == serial_replay(by_file(scratch))
 
 
-def test_later_passes_judge_fewer_requests(spark, small, scratch):
-    result = replay.replay_requests(load_tables(spark, small), f"{scratch}/work")
-    assert len(result.judged) > 2 and result.judged[-1] < result.judged[0] / 2
-    assert {r["seq"]: tuple(r) for r in result.outcomes.collect()} == serial_replay(small)
-
-
 def test_stopped_replay_goes_on_from_its_last_pass(spark, scratch, monkeypatch):
     made_up_desk(spark, scratch, 2)
     lib, work, judge_again, calls = load_tables(spark, scratch), f"{scratch}/work", replay.judge_again, []
