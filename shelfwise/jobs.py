@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.lookups import register_lookups, register_tables
 from shelfwise.plans import (
-    approx, chain, circulation, collection, desk, exports, ingest, members, notices, quality,
-    replay, reports, suggestions,
+    approx, chain, circulation, collection, desk, duplicates, exports, ingest, members, notices,
+    quality, replay, reports, suggestions,
 )
 from shelfwise.schema import ALL_TABLES, MODEL_TABLES
 from shelfwise.session import job_root
@@ -111,6 +111,8 @@ member_reservation_queue = on_snapshot(notices.member_reservation_queue)
 infer_missing_returns = on_snapshot(collection.infer_missing_returns)
 daily_loans_out = on_snapshot(collection.daily_loans_out)
 stock_age_profile = on_snapshot(collection.stock_age_profile)
+titles_sold_out = on_snapshot(collection.titles_sold_out)
+group_editions = on_snapshot(duplicates.group_editions)
 borrowed_together = on_snapshot(suggestions.borrowed_together)
 
 
@@ -225,6 +227,16 @@ def anonymise_loan_history(spark: SparkSession, path: str) -> DataFrame:
     return store.read_published(spark, root, "loans")
 
 
+def merge_member_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Publish members, loans and counter requests with accounts of the same email
+    merged, and tell where each account went."""
+    root, lib = job_root(spark, "merge_member_accounts", path), load_tables(spark, path)
+    merged = spark.read.parquet(store.publish(duplicates.surviving_accounts(lib["members"]), root, "merged"))
+    for table, rows in duplicates.merged_tables(lib, merged).items():
+        store.publish(rows, root, table)
+    return duplicates.merge_report(lib, merged)
+
+
 def export_loan_facts(spark: SparkSession, path: str) -> DataFrame:
     """Publish one row per loan, partitioned by year and month of loan date."""
     root = job_root(spark, "export_loan_facts", path)

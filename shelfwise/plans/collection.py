@@ -83,3 +83,41 @@ def stock_age_profile(lib: Tables, as_of: dt.date | str = EXPORT_DAY) -> DataFra
             .join(lent, "copy_id", "left").join(categories, "book_id", "left")
             .groupBy("category", F.when(since <= day, years).alias("age_years"))
             .agg(F.count(F.lit(1)).alias("copies"), F.count(F.when(F.col("lent").isNull(), True)).alias("idle")))
+
+
+def titles_sold_out(lib: Tables, first_day: dt.date | str = dt.date(2025, 11, 1),
+                    last_day: dt.date | str = LAST_DAY) -> DataFrame:
+    """(book_id, title, copies, peak_out, sold_out_days) of every book with copies:
+    the most copies that were out on one day of a period, and the days all were.
+
+    A loan ends on its first dated return, or when its copy was lent again without
+    one.  Loans of a copy are cut so that they do not overlap; what is left changes
+    its book's balance on two days.  Per copy and per book at most one row a day of
+    the period is put in order, however often a title is lent.
+    """
+    first, after = as_date(first_day), F.date_add(as_date(last_day), 1)
+    inferred = infer_missing_returns(lib).select("loan_id", F.col("return_date").alias("lent_again"))
+    # Loans without a return row stay out until the copy is lent again, if ever.
+    end = F.when(F.col("return_rows").isNull(), F.coalesce("lent_again", after)).otherwise(F.col("return_date"))
+    spans = (distinct_loans(lib["loans"], "copy_id", "loan_date").where(F.col("loan_date") < after)
+             .join(first_return(lib["loan_returns"]), "loan_id", "left").join(inferred, "loan_id", "left")
+             .select("copy_id", F.greatest("loan_date", first).alias("start"), F.least(end, after).alias("end"), end.alias("back"))
+             .where("back IS NOT NULL AND start < end")
+             .groupBy("copy_id", "start").agg(F.max("end").alias("end")))
+    earlier = Window.partitionBy("copy_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    apart = (spans.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("start < end")
+             .join(lib["copies"].select("copy_id", "book_id"), "copy_id"))
+    change = F.explode(F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("change")),
+                               F.struct(F.col("end").alias("day"), F.lit(-1).alias("change"))))
+    days = (apart.select("book_id", change.alias("c")).groupBy("book_id", F.col("c.day").alias("day"))
+            .agg(F.sum("c.change").alias("change")))
+    in_order = Window.partitionBy("book_id").orderBy("day")
+    stock = lib["copies"].groupBy("book_id").agg(F.count(F.lit(1)).alias("copies"))
+    balance = (days.select("book_id", F.sum("change").over(in_order).alias("out"),
+                           F.datediff(F.lead("day").over(in_order), "day").alias("lasts"))
+               .join(stock, "book_id"))
+    figures = balance.groupBy("book_id").agg(
+        F.max("out").alias("peak_out"), F.sum(F.when(F.col("out") == F.col("copies"), F.col("lasts"))).alias("sold_out_days"))
+    return (lib["books"].select("book_id", "title").join(stock, "book_id").join(figures, "book_id", "left")
+            .select("book_id", "title", "copies", F.coalesce("peak_out", F.lit(0)).cast("bigint").alias("peak_out"),
+                    F.coalesce("sold_out_days", F.lit(0)).cast("int").alias("sold_out_days")))
