@@ -36,11 +36,13 @@ from shelfwise.llm.bpe import byte_letters
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+# A file holds about this many documents, but no more bytes than this many blocks.
 DOCUMENTS_PER_FILE = 8192
+BLOCKS_PER_FILE = 64
+BLOCK_BYTES = 1 << 20
 END_MARK = "</w>"
 # Words whose ids are remembered; frequent words come early.
 REMEMBERED_WORDS = 300_000
-RECORDS_AT_ONCE = 256
 
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 # Characters up to U+024F that every library puts in lower case and splits alike.
@@ -127,22 +129,29 @@ def write_records(docs: DataFrame, path: str, vocabulary: str, end_id: int = END
     """Encode ``doc_id, text`` and write record files to the new folder ``path``.
 
     Every document's ids are followed by ``end_id``; a null text is an empty
-    one.  Rows without an id come first.
+    one.  Rows without an id come first.  Records are handed to the writer in
+    blocks, a longer record being a block of its own, and a new file begins after
+    ``BLOCKS_PER_FILE`` of them, so files stay small enough to be read as a whole
+    also where many long documents follow each other.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
-        for whole in batches:
-            for at in range(0, whole.num_rows, RECORDS_AT_ONCE):
-                ids, texts = (c.to_pylist() for c in whole.slice(at, RECORDS_AT_ONCE).columns)
-                yield pa.RecordBatch.from_arrays([pa.array(
-                    [frame(i, encoder.encode(t or "") + end, width) for i, t in zip(ids, texts, strict=True)],
-                    pa.binary())], names=["record"])
+        block, size = [], 0
+        for batch in batches:
+            for doc_id, text in zip(*batch.columns, strict=True):
+                block.append(frame(doc_id.as_py(), encoder.encode(text.as_py() or "") + end, width))
+                size += len(block[-1])
+                if size >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pydict({"record": [b"\n".join(block)]})
+                    block, size = [], 0
+        if block:
+            yield pa.RecordBatch.from_pydict({"record": [b"\n".join(block)]})
 
     files = max(1, docs.count() // DOCUMENTS_PER_FILE)
     (docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\n").text(path))
+     .write.option("lineSep", "\n").option("maxRecordsPerFile", BLOCKS_PER_FILE).text(path))
 
 
 def index_records(spark: SparkSession, path: str) -> DataFrame:

@@ -208,6 +208,19 @@ def test_records_read_back_in_order_and_in_any_order(spark, docs, texts, monkeyp
     assert all(r.ids in expected[r.doc_id] for r in records.read_records(wanted).collect())
 
 
+def test_long_documents_in_a_row_are_spread_over_files(spark, monkeypatch):
+    monkeypatch.setattr(records, "BLOCKS_PER_FILE", 2)
+    rows = [(i, "long words " * (60_000 if 10 <= i < 40 else 1)) for i in range(60)]
+    path = work_path(spark, "records")
+    records.write_records(spark.createDataFrame(rows, "doc_id bigint, text string"), path,
+                          bpe.vocabulary_path(name=records.VOCABULARY))
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) > 1 and max(sizes) < 3 * records.BLOCK_BYTES
+    index = records.with_starts(records.index_records(spark, path)).orderBy("start").collect()
+    assert [r.doc_id for r in index] == list(range(60))
+    assert [r.start for r in index] == [sum(r.n_tokens for r in index[:i]) for i in range(60)]
+
+
 def test_a_damaged_record_is_noticed():
     data = bytearray(records.frame(3, b"\x01\x00", 2))
     assert records.unframe(bytes(data), 0)[1].tolist() == [1]
