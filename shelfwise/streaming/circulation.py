@@ -1,16 +1,16 @@
 """Streams that keep circulation tables current as loans and returns arrive.
 
 Each stream reads its tables as append-only feeds in any order and any
-micro-batch sizes.  Repeated rows are dropped by Spark's streaming
-de-duplication, and returns meet their loans in a stream-stream join.  The
-state of both is partitioned by key and kept in the query's checkpoint, so no
-event is lost or counted twice across restarts.  The monthly counts are
+micro-batch sizes.  Repeated rows are dropped, and returns meet their loans, in
+state that is partitioned by key and kept in the query's checkpoint, so no event
+is lost or counted twice across restarts.  The monthly counts are
 published anew in every micro-batch; what follows from single events (changes
 of a copy's open loans, fines) is appended per batch.
 """
 
 from __future__ import annotations
 
+import functools
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming.feeds import (
     batch_version, publish_batch, read_all_batches, run_to_end, stream_table,
 )
+from shelfwise.streaming.open_loans import open_loan_changes
 
 
 def _latest_or(spark: SparkSession, root: str, table: str, schema: str,
@@ -65,45 +66,47 @@ def stream_loans_per_month(spark: SparkSession, source: str, out: str,
 
 # -- copy status -------------------------------------------------------------------
 
-def _loans_and_returned(spark: SparkSession, source: str, max_files: int | None, loan_columns: list[str],
-                        return_columns: list[str], return_key: str) -> tuple[DataFrame, DataFrame]:
-    """The loan feed, and every return with its loan, as soon as both are there."""
-    loans = (stream_table(spark, source, "loans", max_files)
-             .select("loan_id", *loan_columns).dropDuplicates(["loan_id"]))
-    returns = (stream_table(spark, source, "loan_returns", max_files)
-               .select("loan_id", *return_columns).dropDuplicates([return_key]))
-    return loans, loans.join(returns, "loan_id")
+# After so many micro-batches their changes are added up, so that readers open few files.
+BATCHES_PER_TOTAL = 64
 
 
 def stream_copy_status(spark: SparkSession, source: str, out: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       batches_per_total: int = BATCHES_PER_TOTAL) -> DataFrame:
     """Keep each lent copy's status current from the loan and return feeds.
 
-    A loan adds one to its copy's open loans; a loan and its return, once both
-    have arrived, take one off again.  Spark keeps loans and returns by loan in
-    the stream's state, and each batch appends no more than the change of every
-    copy it touched.  The result is the status of every copy named by a loan.
+    A loan adds one to its copy's open loans and its return takes one off again
+    (see ``streaming.open_loans``).  Each batch appends the change of every copy
+    it touched.  The result is the status of every copy named by a loan.
     """
-    loans, returned = _loans_and_returned(spark, source, max_files_per_trigger, ["copy_id"], [], "loan_id")
-    changes = (loans.select("copy_id", F.lit(1).alias("change"))
-               .unionByName(returned.select("copy_id", F.lit(-1).alias("change"))))
+    changes = open_loan_changes(stream_table(spark, source, "loans", max_files_per_trigger),
+                                stream_table(spark, source, "loan_returns", max_files_per_trigger))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        per_copy = (batch.where(F.col("copy_id").isNotNull())
-                    .groupBy("copy_id").agg(F.sum("change").alias("change")))
-        publish_batch(per_copy, out, "open_loan_changes", batch_id)
+        publish_batch(batch.groupBy("copy_id").agg(F.sum("change").alias("change")), out, "copy_changes", batch_id)
+        if batch_id % batches_per_total == batches_per_total - 1:
+            publish_batch(_copy_balance(spark, out, batch_id), out, "copy_totals", batch_id)
 
-    run_to_end(changes.writeStream.outputMode("append").foreachBatch(append), f"{out}/_checkpoint")
+    run_to_end(changes.writeStream.outputMode("append").foreachBatch(append), f"{out}/_copies_checkpoint")
     return current_copy_status(spark, out)
 
 
+def _copy_balance(spark: SparkSession, out: str, until_batch: int | None = None) -> DataFrame:
+    """(copy_id, change): open loans of each copy the stream touched, from the newest
+    total and the changes since."""
+    before = None if until_batch is None else until_batch + 1
+    total = store.current_path(spark, out, "copy_totals", None if before is None else batch_version(before))
+    since = read_all_batches(spark, out, "copy_changes", before, after=total and total.rpartition("/")[2])
+    parts = [p for p in (total and spark.read.parquet(total), since) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "copy_id bigint, change bigint")
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("copy_id").agg(F.sum("change").alias("change"))
+
+
 def current_copy_status(spark: SparkSession, out: str) -> DataFrame:
     """(copy_id, status) of each copy the stream touched: on loan while it has open loans."""
-    changes = read_all_batches(spark, out, "open_loan_changes")
-    if changes is None:
-        return spark.createDataFrame([], "copy_id bigint, status string")
-    return changes.groupBy("copy_id").agg(
-        F.when(F.sum("change") > 0, F.lit(ON_LOAN)).otherwise(F.lit(AVAILABLE)).alias("status"))
+    return _copy_balance(spark, out).select(
+        "copy_id", F.when(F.col("change") > 0, F.lit(ON_LOAN)).otherwise(F.lit(AVAILABLE)).alias("status"))
 
 
 def current_copies(spark: SparkSession, copies: DataFrame, out: str) -> DataFrame:
@@ -129,9 +132,11 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
     return_id is fined at most once.  Fine ids continue after the greatest
     stored fine_id.
     """
-    _, returned = _loans_and_returned(spark, source, max_files_per_trigger, ["due_date"],
-                                      ["return_id", "return_date"], "return_id")
-    late = returned.where(F.col("return_date") > F.col("due_date"))
+    loans = (stream_table(spark, source, "loans", max_files_per_trigger)
+             .select("loan_id", "due_date").dropDuplicates(["loan_id"]))
+    returns = (stream_table(spark, source, "loan_returns", max_files_per_trigger)
+               .select("loan_id", "return_id", "return_date").dropDuplicates(["return_id"]))
+    late = loans.join(returns, "loan_id").where(F.col("return_date") > F.col("due_date"))
     first_fine = _max_fine_id(spark, source)
 
     def fine(batch: DataFrame, batch_id: int) -> None:

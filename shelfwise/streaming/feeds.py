@@ -54,14 +54,16 @@ def publish_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 
 def read_all_batches(spark: SparkSession, root: str, table: str,
-                     before_batch: int | None = None) -> DataFrame | None:
+                     before_batch: int | None = None, after: str | None = None) -> DataFrame | None:
     """Union of every published batch version of an append-only table, or of
-    the versions of batches before one."""
+    the versions of batches before one, later than version ``after``."""
     base = f"{root}/{table}"
     names = [n[len(store.MARKER):] for n in store.list_names(spark, base)
              if n.startswith(store.MARKER)]
     if before_batch is not None:
         names = [n for n in names if n < batch_version(before_batch)]
+    if after is not None:
+        names = [n for n in names if n > after]
     if not names:
         return None
     return spark.read.parquet(*[f"{base}/{n}" for n in sorted(names)])

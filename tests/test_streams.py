@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 
 from shelfwise.plans import circulation
-from shelfwise.sources.tables import load_tables
+from shelfwise.schema import SCHEMAS
+from shelfwise.sources.tables import load_tables, table_path
 from shelfwise.streaming import circulation as streams
 
 
@@ -34,6 +36,23 @@ def test_stream_copy_status_equals_batch(spark, small, scratch):
     assert got == want
 
 
+def test_closed_loans_stay_closed_when_old_rows_come_again(spark, scratch):
+    day, far = dt.date(2024, 1, 1), (1 << 40) + 5
+    loans = [[(1, 10), (2, 11), (far, 12)], [(1, 10), (3, 10), (-4, 13)], [(1, 10), (2, 11), (far, 12)], [(5, 14)]]
+    returns = [[(1, 1), (2, 5)], [(3, far), (4, None)], [(1, 1), (5, -4), (5, -4)], [(3, far)]]
+    found = []
+    for i, (lent, back) in enumerate(zip(loans, returns, strict=True)):
+        for name, rows in (("loans", [(loan, day, day, 1, copy, 1) for loan, copy in lent]),
+                           ("loan_returns", [(key, day, loan) for key, loan in back])):
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(table_path(scratch, name))
+        # Each run goes on from the checkpoint of the one before; totals are kept after two batches.
+        status = streams.stream_copy_status(spark, scratch, f"{scratch}/out", batches_per_total=2)
+        found.append({r.copy_id for r in status.where("status = 'on_loan'").collect()})
+    assert found == [{11, 12}, {10, 11, 13}, {10, 11}, {10, 11}]
+    assert {r.copy_id for r in status.collect()} == {10, 11, 12, 13, 14}
+    assert len([n for n in os.listdir(f"{scratch}/out/copy_totals") if n.startswith("_PUBLISHED")]) == 2
+
+
 def test_stream_loans_per_month_equals_batch(spark, small, scratch):
     split_snapshot(small, scratch)
     got = {tuple(r) for r in streams.stream_loans_per_month(spark, scratch, f"{scratch}/out2", 1).collect()}
