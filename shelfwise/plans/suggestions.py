@@ -4,7 +4,8 @@ Counting common borrowers pairs up the books of each member.  That is cheap for
 people, but an institutional account that borrowed most of the catalogue would
 pair almost every book with every other.  Accounts above ``MANY_BOOKS`` are
 therefore never paired up: each book carries the set of such accounts that
-borrowed it, and what two books share through them is the size of the common set.
+borrowed it, and what two books share through them is the size of the common set,
+which is found in blocks of books (``operators.overlap``).
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.overlap import closest_sets
+from shelfwise.session import checkpoint_dir
+
 Tables = Mapping[str, DataFrame]
 
 MANY_BOOKS = 500
@@ -24,8 +28,7 @@ def borrowed_together(lib: Tables, k: int = 10, least: int = 2, many_books: int
     with most common borrowers, at least ``least``; ties by lower id.
 
     Two books without a common borrower among people can still share large
-    accounts.  Books with the same set of large accounts are alike in that, so
-    only the ``k`` + 1 lowest ids of each set can reach a list that way.
+    accounts.  Of such pairs only the ``k`` best of each book can reach its list.
     """
     read = (lib["loans"].select("member_id", "copy_id")
             .join(lib["copies"].select("copy_id", "book_id"), "copy_id")
@@ -33,8 +36,10 @@ def borrowed_together(lib: Tables, k: int = 10, least: int = 2, many_books: int
     large = (read.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") > many_books).select("member_id"))
     people = read.join(large, "member_id", "left_anti")
+    checkpoint_dir(read.sparkSession)
+    # Few rows that are used four times below.
     sets = (read.join(large, "member_id", "left_semi").groupBy("book_id")
-            .agg(F.sort_array(F.collect_list("member_id")).alias("accounts")))
+            .agg(F.sort_array(F.collect_list("member_id")).alias("accounts")).checkpoint())
 
     other = people.select("member_id", F.col("book_id").alias("companion_id"))
     pairs = (people.join(other, "member_id").where(F.col("book_id") < F.col("companion_id"))
@@ -48,20 +53,9 @@ def borrowed_together(lib: Tables, k: int = 10, least: int = 2, many_books: int
              .select("book_id", "companion_id",
                      (F.col("shared") + F.when(both, common).otherwise(0)).alias("shared")))
 
-    lowest = Window.partitionBy("accounts").orderBy("book_id")
-    heads = (sets.where(F.size("accounts") >= least).withColumn("place", F.row_number().over(lowest))
-             .where(F.col("place") <= k + 1))
-    kinds = sets.where(F.size("accounts") >= least).select("accounts").distinct()
-    alike = (kinds.withColumn("account", F.explode("accounts"))
-             .join(kinds.select(F.col("accounts").alias("their_accounts"),
-                                F.explode("accounts").alias("account")), "account")
-             .groupBy("accounts", "their_accounts").agg(F.count(F.lit(1)).alias("shared"))
-             .where(F.col("shared") >= least))
-    through_accounts = (
-        sets.join(alike, "accounts")
-        .join(heads.select(F.col("accounts").alias("their_accounts"), F.col("book_id").alias("companion_id")),
-              "their_accounts")
-        .where(F.col("book_id") != F.col("companion_id")).select("book_id", "companion_id", "shared"))
+    through_accounts = closest_sets(
+        sets.where(F.size("accounts") >= least).select(F.col("book_id").alias("id"), F.col("accounts").alias("members")),
+        k, least).select(F.col("id").alias("book_id"), F.col("other").alias("companion_id"), "shared")
     # A pair found both ways has its whole count from the first.
     every = (pairs.unionByName(through_accounts).where(F.col("shared") >= least)
              .groupBy("book_id", "companion_id").agg(F.max("shared").cast("bigint").alias("shared")))
