@@ -18,7 +18,7 @@ Layout::
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +67,17 @@ class StandingTables:
         """All rows of a table that are visible."""
         return self._read(f"rows/{name}", SCHEMAS[name], None).drop(VERSION, RANGE)
 
+    def look_up(self, name: str, keys: Sequence[int]) -> DataFrame:
+        """The rows of a table with one of a few primary keys.
+
+        Only the ranges of these keys are opened, and the Bloom filters of the files
+        tell which deliveries hold them.  Spark asks the filters for as many keys as
+        ``spark.sql.parquet.pushdown.inFilterThreshold`` says (10 by default).
+        """
+        key, ranges = PRIMARY_KEYS[name][0], {k // self.keys_per_range for k in keys}
+        return (self._read(f"rows/{name}", SCHEMAS[name], None)
+                .where(F.col(RANGE).isin(*ranges) & F.col(key).isin(*keys)).drop(VERSION, RANGE))
+
     def taken(self, name: str, column: str, wanted: DataFrame, also: str | None = None) -> DataFrame:
         """The values of ``wanted`` (one column named ``column``) that a table holds.
 
@@ -91,7 +102,8 @@ class StandingTables:
                 places[f"values/{name}.{column}"] = column, rows.select(column).where(F.col(column).isNotNull()).distinct()
         for place, (key, part) in places.items():
             (part.withColumn(RANGE, self.range_of(name, key)).hint("rebalance", RANGE)
-             .write.mode("errorifexists").partitionBy(RANGE).parquet(f"{self.root}/{place}/{VERSION}={version}"))
+             .write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{key}", True)
+             .option("parquet.bloom.filter.adaptive.enabled", True).partitionBy(RANGE).parquet(f"{self.root}/{place}/{VERSION}={version}"))
 
     def apply(self, delivery: str, version: str) -> None:
         """Make everything written under ``version`` visible, in one step."""

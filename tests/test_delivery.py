@@ -135,3 +135,18 @@ def test_lookups_answer_from_sql(spark):
     assert [tuple(r)[1:] for r in rows] == [(2, True), (0, False), (0, False), (0, False), (2, True)]
     assert tuple(spark.sql("SELECT member_loans(1), member_loans(-4), owes_fines(2), all_fines()").first()) == (
         2, 0, False, Decimal("3.50"))
+
+
+def rows_scanned(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_looking_up_keys_skips_files_that_do_not_hold_them(spark, scratch):
+    standing = StandingTables(spark, scratch, keys_per_range=10_000)
+    names = spark.range(0, 30_000, 2).selectExpr("id AS author_id", "concat('Author ', id) AS name")
+    standing.create({"authors": names})
+    assert {tuple(r) for r in standing.look_up("authors", [4, 5, 20_000]).collect()} == {(4, "Author 4"), (20_000, "Author 20000")}
+    assert rows_scanned(standing.look_up("authors", [4])) == 5_000
+    # Odd keys lie between the stored ones, so only the Bloom filters can tell that they are missing.
+    assert sum(rows_scanned(standing.look_up("authors", [k])) > 0 for k in range(101, 141, 2)) <= 3
