@@ -76,5 +76,17 @@ def test_suggestions_count_large_accounts_like_people(spark, small):
         shared = sorted((-len(mine & theirs), other) for other, theirs in readers.items()
                         if other != b and len(mine & theirs) >= 2)
         want |= {(b, other, place, -n) for place, (n, other) in enumerate(shared[:10], 1)}
-    for many_books in (0, 12, 10_000):
+    for many_books in (None, 0, 12, 10_000):
         assert {tuple(r) for r in suggestions.borrowed_together(lib, many_books=many_books).collect()} == want
+
+
+def test_suggestions_send_lists_of_books_not_pairs(spark):
+    # 60 members who read the same 40 books: 94 thousand pairs, but a list for each book of each member.
+    people = spark.range(60).selectExpr("id AS member_id", "explode(sequence(1L, 40L)) AS book_id", "CAST(NULL AS array<bigint>) AS accounts")
+    found = suggestions._companions(people, 3)
+    assert {tuple(r) for r in found.collect()} == {(a, b, 60) for a in range(1, 41) for b in range(1, 41) if a != b}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Lists are taken apart above the last exchange, so that no pair is moved.
+    assert plan.index("Generate explode(companions") < plan.index("RepartitionByExpression")
+    exchanges = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" not in exchanges[:exchanges.index("Generate explode(companions")]
