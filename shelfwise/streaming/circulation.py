@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import DAILY_RATE, days_between, fee, month_start
+from shelfwise.functions.columns import DAILY_RATE, fee, month_start
 from shelfwise.operators.ids import dense_ids
 from shelfwise.schema import AVAILABLE, ON_LOAN
 from shelfwise.sources import store
@@ -24,6 +24,7 @@ from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming.feeds import (
     batch_version, publish_batch, read_all_batches, run_to_end, stream_table,
 )
+from shelfwise.streaming.late_returns import late_returns
 from shelfwise.streaming.open_loans import open_loan_changes
 
 
@@ -127,16 +128,13 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise an unpaid fine for every late return as returns stream in.
 
-    Loans and returns meet in the stream's state, whichever comes first, so a
-    return that is ahead of its loan is fined once the loan arrives.  Each
-    return_id is fined at most once.  Fine ids continue after the greatest
-    stored fine_id.
+    Loans and returns meet in the stream's state, whichever comes first (see
+    ``streaming.late_returns``), so a return that is ahead of its loan is fined
+    once the loan arrives.  Each return_id is fined at most once.  Fine ids
+    continue after the greatest stored fine_id.
     """
-    loans = (stream_table(spark, source, "loans", max_files_per_trigger)
-             .select("loan_id", "due_date").dropDuplicates(["loan_id"]))
-    returns = (stream_table(spark, source, "loan_returns", max_files_per_trigger)
-               .select("loan_id", "return_id", "return_date").dropDuplicates(["return_id"]))
-    late = loans.join(returns, "loan_id").where(F.col("return_date") > F.col("due_date"))
+    late = late_returns(stream_table(spark, source, "loans", max_files_per_trigger),
+                        stream_table(spark, source, "loan_returns", max_files_per_trigger))
     first_fine = _max_fine_id(spark, source)
 
     def fine(batch: DataFrame, batch_id: int) -> None:
@@ -144,10 +142,9 @@ def stream_late_fines(spark: SparkSession, source: str, out: str,
         batch = batch.persist()
         counter = _latest_or(spark, out, "fine_counter", COUNTER_SCHEMA, batch_id).first()
         start = counter["last_fine_id"] if counter else first_fine
-        days = days_between("return_date", "due_date")
         fines = dense_ids(batch, "return_id", "fine_id", start).select(
-            "fine_id", "return_id", "loan_id", days.alias("days_late"),
-            fee(days, daily_rate).alias("amount"), F.lit(False).alias("paid"))
+            "fine_id", "return_id", "loan_id", "days_late",
+            fee(F.col("days_late"), daily_rate).alias("amount"), F.lit(False).alias("paid"))
         publish_batch(fines, out, "fines", batch_id)
         last = store.read_published(spark, out, "fines").agg(F.max("fine_id")).first()[0]
         publish_batch(spark.createDataFrame([(last if last is not None else start,)],

@@ -25,6 +25,13 @@ STATE = "closed binary, returned_early binary, open_places binary, open_copies b
 CHANGES = "copy_id bigint, change int"
 
 
+def loan_place() -> tuple[Column, Column, Column]:
+    """The block, lane and place of a row's ``loan_id``."""
+    loan = F.col("loan_id")
+    return (F.shiftright(loan, LANE_BITS + PLACE_BITS).alias("block"), loan.bitwiseAND((1 << LANE_BITS) - 1).alias("lane"),
+            F.shiftright(loan, LANE_BITS).bitwiseAND(PLACES - 1).cast("int").alias("place"))
+
+
 def open_loan_changes(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """(copy_id, change) as loans and returns arrive, in any order and any number of
     times: 1 for a new open loan, -1 when it closes, 0 for one that had come back
@@ -32,14 +39,9 @@ def open_loan_changes(loans: DataFrame, returns: DataFrame) -> DataFrame:
 
     Loans without an id or a copy, and returns without a loan, change nothing.
     """
-    loan = F.col("loan_id")
-    block, lane = F.shiftright(loan, LANE_BITS + PLACE_BITS), loan.bitwiseAND((1 << LANE_BITS) - 1)
-    place = F.shiftright(loan, LANE_BITS).bitwiseAND(PLACES - 1).cast("int")
-
     def events(feed: DataFrame, copy: Column, is_return: bool) -> DataFrame:
-        return feed.where(loan.isNotNull() & copy.isNotNull()).select(
-            block.alias("block"), lane.alias("lane"), place.alias("place"),
-            copy.cast("bigint").alias("copy_id"), F.lit(is_return).alias("is_return"))
+        return feed.where(F.col("loan_id").isNotNull() & copy.isNotNull()).select(
+            *loan_place(), copy.cast("bigint").alias("copy_id"), F.lit(is_return).alias("is_return"))
 
     both = events(loans, F.col("copy_id"), False).unionByName(events(returns, F.lit(0), True))
     return both.groupBy("block", "lane").applyInPandasWithState(follow, CHANGES, STATE, "append", "NoTimeout")

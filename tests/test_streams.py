@@ -71,6 +71,23 @@ def test_stream_late_fines_equals_batch(spark, small, scratch):
     assert got == want
 
 
+def test_late_fines_keep_many_loans_in_one_row_of_state(spark, scratch):
+    day, far = dt.date(2024, 1, 10), (1 << 40) + 5
+    # 256 apart, these loans share a row of state; then one far off and one below zero.
+    ids = [*range(3, 3 + 256 * 50, 256), far, -4]
+    lent = [(loan, day, day, 1, 1, 1) for loan in ids]
+    late = [(n, day + dt.timedelta(n), loan) for n, loan in enumerate(ids)]
+    runs = [(lent[:20], late), (lent, late + late), (lent[:3], [*late[:9], (99, day + dt.timedelta(2), 3), (100, None, 3)])]
+    for loans, returns in runs:
+        for name, rows in (("loans", loans), ("loan_returns", returns)):
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(table_path(scratch, name))
+        fines = streams.stream_late_fines(spark, scratch, f"{scratch}/out")
+    assert sorted(fines.select("return_id", "loan_id", "days_late").collect()) == [
+        *((n, loan, n) for n, loan in enumerate(ids) if n), (99, 3, 2)]
+    state = (spark.read.format("statestore").load(f"{scratch}/out/_checkpoint").count())
+    assert state == 3
+
+
 @pytest.mark.parametrize("table", ["fines", "fine_counter"])
 def test_late_fines_survive_a_stop_after_each_published_table(spark, small, scratch, monkeypatch, table):
     split_snapshot(small, scratch)
