@@ -8,6 +8,7 @@ outputs) write them under the folder the cluster names in
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,12 @@ SESSION_DEFAULTS: dict[str, str] = {
 }
 
 
+# What a task is given of a shuffle.  Sorted and hashed, rows take up to thirty times as
+# much memory as in the compressed shuffle.
+TASK_BYTES = 16 << 20
+TASK_SIZE, FIRST_TASKS = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
 def build_session(master: str | None = None, app_name: str = "shelfwise",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above."""
@@ -35,6 +42,21 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
     return builder.getOrCreate()
 
 
+def fit_tasks(spark: SparkSession, stored_bytes: int) -> None:
+    """Let work on tables of ``stored_bytes`` be cut into more tasks, not larger ones.
+
+    Adaptive execution joins small partitions of a shuffle up to a given size, but never
+    cuts one that is grouped, so there must be enough of them.  A size that the session
+    has been given stays, and so does a greater number of partitions.
+    """
+    if spark.conf.get(TASK_SIZE, None) is None:
+        spark.conf.set(TASK_SIZE, TASK_BYTES)
+    # A shuffle of the largest tables can take as much as all tables do on disk, and more.
+    tasks = math.ceil(2 * stored_bytes / TASK_BYTES)
+    if tasks > int(spark.conf.get(FIRST_TASKS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(FIRST_TASKS, tasks)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -58,6 +58,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``; 0 if there is no such path."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"

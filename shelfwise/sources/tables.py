@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.schema import ALL_TABLES, SCHEMAS
+from shelfwise.session import fit_tasks
+from shelfwise.sources import store
 
 # Integer types that widen to the declared type without loss.
 _WIDENS = {
@@ -101,6 +103,7 @@ class Tables(Mapping[str, DataFrame]):
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """The snapshot stored under ``root``; tables are read when first used."""
+    fit_tasks(spark, sum(store.stored_bytes(spark, table_path(root, name)) for name in ALL_TABLES))
     return Tables(spark, root)
 
 
