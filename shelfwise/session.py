@@ -25,9 +25,10 @@ SESSION_DEFAULTS: dict[str, str] = {
 }
 
 
-# What a task is given of a shuffle.  Sorted and hashed, rows take up to thirty times as
-# much memory as in the compressed shuffle.
+# What a task is given of a shuffle or of a table's files.  Sorted and hashed, rows take up
+# to thirty times as much memory as when they are compressed.
 TASK_BYTES = 16 << 20
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 TASK_SIZE, FIRST_TASKS = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -46,11 +47,13 @@ def fit_tasks(spark: SparkSession, stored_bytes: int) -> None:
     """Let work on tables of ``stored_bytes`` be cut into more tasks, not larger ones.
 
     Adaptive execution joins small partitions of a shuffle up to a given size, but never
-    cuts one that is grouped, so there must be enough of them.  A size that the session
-    has been given stays, and so does a greater number of partitions.
+    cuts one that is grouped, so there must be enough of them.  Tasks that read files
+    group rows before they send them on, so they are kept as small.  A size that the
+    session has been given stays, and so does a greater number of partitions.
     """
-    if spark.conf.get(TASK_SIZE, None) is None:
-        spark.conf.set(TASK_SIZE, TASK_BYTES)
+    for size in (TASK_SIZE, SCAN_SIZE):
+        if spark.conf.get(size, None) is None:
+            spark.conf.set(size, TASK_BYTES)
     # A shuffle of the largest tables can take as much as all tables do on disk, and more.
     tasks = math.ceil(2 * stored_bytes / TASK_BYTES)
     if tasks > int(spark.conf.get(FIRST_TASKS, None) or spark.conf.get("spark.sql.shuffle.partitions")):

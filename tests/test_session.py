@@ -28,3 +28,16 @@ def test_sizes_that_were_set_stay(spark):
     session.fit_tasks(own, 1 << 30)
     assert own.conf.get(session.TASK_SIZE) == "5m"
     assert own.conf.get(session.FIRST_TASKS) == "900"
+
+
+def test_files_are_read_in_tasks_of_the_same_size(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "loans.parquet")
+    spark.range(20_000).selectExpr(
+        "id AS loan_id", "DATE'2024-01-01' AS loan_date", "DATE'2024-01-15' AS due_date",
+        "hash(id) * 1L AS member_id", "hash(id, 1) * 1L AS copy_id", "1L AS employee_id").coalesce(1).write.parquet(path)
+    monkeypatch.setattr(session, "TASK_BYTES", 50_000)
+    own = spark.newSession()
+    loans = load_tables(own, str(tmp_path))["loans"]
+    assert int(own.conf.get(session.SCAN_SIZE)) == 50_000
+    assert loans.rdd.getNumPartitions() > 2
+    assert loans.count() == 20_000
